@@ -1,13 +1,8 @@
---@uses factor_panel
-WITH long AS (
-  SELECT trade_date, factor, value, fwd_return
-  FROM (UNPIVOT factor_panel ON mom_diff, mom_term, avol, vvol, turnover, ls_amount, ls_change
-        INTO NAME factor VALUE value)
-  WHERE value IS NOT NULL AND fwd_return IS NOT NULL
-)
+--@uses factor_long
 SELECT factor, trade_date,
   greatest(-1.0, least(1.0, covar_samp(value, fwd_return) / nullif(stddev_samp(value) * stddev_samp(fwd_return), 0))) AS ic,
   count(*) AS n_symbols
-FROM long
+FROM factor_long
+WHERE value IS NOT NULL AND fwd_return IS NOT NULL
 GROUP BY factor, trade_date
 HAVING count(*) >= 5
