@@ -49,8 +49,11 @@ def net_pressure(high="high", low="low", close="close", volume="volume") -> Colu
 
 
 def clamp_unit(c: Column) -> Column:
-    """Clamp a correlation into [-1, 1] against last-bit rounding."""
-    return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+    """Clamp a correlation into [-1, 1] against last-bit rounding; NULL stays NULL.
+
+    ``greatest`` and ``least`` skip NULL arguments, so the NULL case is kept explicitly.
+    """
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
 
 
 def safe_corr(a: str | Column, b: str | Column) -> Column:

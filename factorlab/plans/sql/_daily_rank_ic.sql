@@ -10,6 +10,6 @@ WITH c AS (
   FROM c
 )
 SELECT factor, trade_date,
-  greatest(-1.0, least(1.0, covar_samp(rv, rr) / nullif(stddev_samp(rv) * stddev_samp(rr), 0))) AS ic,
+  covar_samp(rv, rr) / nullif(stddev_samp(rv) * stddev_samp(rr), 0) AS ic,
   count(*) AS n_symbols
 FROM ranked GROUP BY factor, trade_date HAVING count(*) >= 5

@@ -8,5 +8,5 @@ WITH long AS (
 )
 SELECT factor_a, factor_b,
   CASE WHEN factor_a = factor_b THEN CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 THEN 1.0 END
-       ELSE greatest(-1.0, least(1.0, covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0))) END AS corr
+       ELSE covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0) END AS corr
 FROM pairs GROUP BY factor_a, factor_b

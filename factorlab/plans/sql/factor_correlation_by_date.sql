@@ -7,7 +7,7 @@ WITH long AS (
   SELECT a.factor AS factor_a, b.factor AS factor_b, a.trade_date,
     CASE WHEN count(*) >= 5 AND stddev_samp(a.value) > 0 AND stddev_samp(b.value) > 0 THEN
       CASE WHEN a.factor = b.factor THEN 1.0
-           ELSE greatest(-1.0, least(1.0, covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value)))) END
+           ELSE covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value)) END
     END AS c
   FROM long a JOIN long b ON a.symbol = b.symbol AND a.trade_date = b.trade_date
   GROUP BY a.factor, b.factor, a.trade_date

@@ -1,7 +1,7 @@
 """Jobs under test, with the key columns that identify a result row."""
 
 from factorlab.plans import factor_jobs as fj
-from factorlab.plans import ingest, quality_jobs as qj, reports as rp
+from factorlab.plans import ingest, quality_jobs as qj, reports as rp, research_jobs as rj
 
 SB = ["symbol", "trade_date"]
 FD = ["factor", "trade_date"]
@@ -68,4 +68,17 @@ JOBS = {
     "restrict_to_universe": (qj.restrict_to_universe, SB),
     "attach_industry": (qj.attach_industry, SB),
     "factor_coverage": (qj.factor_coverage, ["factor", "year"]),
+    "daily_factor_refresh": (rj.daily_factor_refresh, SB),
+    "momentum_window_sweep": (rj.momentum_window_sweep, ["family", "window"]),
+    "industry_factor_means": (rj.industry_factor_means, ["industry", "trade_date"]),
+    "industry_neutral_ic": (rj.industry_neutral_ic, F),
+    "universe_ic_report": (rj.universe_ic_report, F),
+    "factor_rank_autocorrelation": (rj.factor_rank_autocorrelation, FD),
+    "iterative_factor_merge": (rp.iterative_factor_merge_job, ["round"]),
+    "cross_sectional_regression": (rj.cross_sectional_regression, ["term"]),
+    "learned_factor_weights": (rj.learned_factor_weights, ["term"]),
+    "sharpe_confidence_interval": (rj.sharpe_confidence_interval, F),
+    "publication_lag_quantiles": (qj.publication_lag_quantiles, ["kind"]),
+    "approx_active_funds_by_month": (qj.approx_active_funds_by_month, ["month"]),
+    "approx_factor_quantiles": (qj.approx_factor_quantiles, F),
 }
