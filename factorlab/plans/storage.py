@@ -56,15 +56,16 @@ def upsert_latest(
     key: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
+    date_col: str = "trade_date",
 ) -> None:
-    """Merge ``batch`` into the month-partitioned table at ``path``.
+    """Merge ``batch`` into the year-partitioned table at ``path`` (years of ``date_col``).
 
     Per key the row with the greatest ``order`` tuple wins, whether stored or incoming, so a row
     only replaces an older one; new keys are inserted and nothing is deleted. Only years present
     in the batch are read and rewritten. The list of touched years is collected: it has one
     entry per calendar year at most.
     """
-    batch = batch.select(*columns).transform(with_year)
+    batch = batch.select(*columns).transform(lambda df: with_year(df, date_col))
     years = [r[0] for r in batch.select(PARTITION).distinct().collect()]
     if not years:
         return
