@@ -117,6 +117,22 @@ def ewma_block_length(spans: Sequence[float]) -> int:
     return b
 
 
+def _compatible_groups(specs: Sequence[tuple[str, float, str]]) -> list[list[tuple[str, float, str]]]:
+    """Split specs, longest span first, into groups that can share one block length."""
+    groups: list[list[tuple[str, float, str]]] = []
+    for spec in sorted(specs, key=lambda x: -x[1]):
+        for g in groups:
+            try:
+                ewma_block_length([s for _, s, _ in g] + [spec[1]])
+            except ValueError:
+                continue
+            g.append(spec)
+            break
+        else:
+            groups.append([spec])
+    return groups
+
+
 def ewma_many(df: DataFrame, specs: Sequence[tuple[str, float, str]], by=BY, order=ORDER) -> DataFrame:
     """Exponentially weighted averages with normalised weights, for several (column, span, out).
 
@@ -131,11 +147,17 @@ def ewma_many(df: DataFrame, specs: Sequence[tuple[str, float, str]], by=BY, ord
     bounded by ``r^-B``; each row then adds ``r^(q+1)`` times the final ``S`` of the previous
     block, taken by a ``last(ignorenulls)`` running frame. Older blocks weigh less than ``r^B``
     and drop out. The cost is O(rows) with three sorts of each fund's rows and no extra shuffle,
-    because ``(symbol, block)`` windows reuse the partitioning on symbol.
+    because ``(symbol, block)`` windows reuse the partitioning on symbol. Spans too far apart to
+    share a block length (their ``r^-B`` would overflow) are computed in separate groups.
     """
     specs = list(specs)
     if not specs:
         return df
+    groups = _compatible_groups(specs)
+    if len(groups) > 1:
+        for g in groups:
+            df = ewma_many(df, g, by, order)
+        return df
     block = ewma_block_length([s for _, s, _ in specs])
     w = series_window(by, order)
     by_cols = [by] if isinstance(by, str) else list(by)
