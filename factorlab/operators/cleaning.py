@@ -10,8 +10,9 @@ three steps:
    the latest ``(published_at, feed_seq)``.
 
 Step 3 is an aggregation (``max_by``), not a window: Spark combines map-side before the shuffle,
-so a fund with dozens of messages a day costs one buffer per task, and the choice is independent
-of row order and of how many times a message was redelivered.
+so a fund with dozens of messages a day, or a message delivered many times, costs one buffer per
+task, and the choice is independent of row order and of how many times a message was
+redelivered.
 """
 
 from __future__ import annotations
@@ -86,16 +87,16 @@ def bar_candidates(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull() & F.col("kind").isin(*BAR_KINDS))
 
 
-def effective_bars(candidates: DataFrame, by_symbol: bool = True) -> DataFrame:
+def effective_bars(candidates: DataFrame) -> DataFrame:
     """Per (symbol, trade_date), the candidate with the latest ``(published_at, feed_seq)``.
 
-    With ``by_symbol`` the candidates are hash-partitioned on symbol first; the aggregation
-    reuses that partitioning and so do the per-fund windows that usually follow, so the whole
-    factor pipeline pays one shuffle of the daily bars. Snapshots are filtered out before it, so
-    the shuffle carries about one row per bar whatever the intraday message rate.
+    ``max_by`` is an ordinary aggregate, so Spark combines map-side before the shuffle: however
+    many copies, corrections or messages a fund-day has (the flagship fund, or a message
+    redelivered many times), each task ships at most one row per key, and the shuffle is keyed
+    by (symbol, trade_date) so no single fund lands in one task. The per-fund windows that follow
+    shuffle the clean bars once more, on symbol; that exchange carries exactly one narrow row per
+    bar.
     """
-    if by_symbol:
-        candidates = candidates.repartition("symbol")
     payload = F.struct(*[F.col(c) for c in BAR_COLUMNS if c not in ("symbol", "trade_date")])
     latest = candidates.groupBy("symbol", "trade_date").agg(
         F.max_by(payload, F.struct("published_at", "feed_seq")).alias("_bar")

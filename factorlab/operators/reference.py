@@ -23,7 +23,7 @@ def resolve_share_changes(share_changes: DataFrame) -> DataFrame:
 
     The value may be NULL when that announcement carries no figure.
     """
-    latest = share_changes.repartition("symbol").groupBy("symbol", "effective_date").agg(
+    latest = share_changes.groupBy("symbol", "effective_date").agg(
         F.max_by(
             F.struct("shares_outstanding"), F.struct("announced_at", "shares_outstanding")
         ).alias("_v")
