@@ -57,6 +57,22 @@ def daily_ic(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str = "fwd
     )
 
 
+def signal_ic(long: DataFrame, keys: Sequence[str], value: str = "value", ret: str = "ret", min_symbols: int = MIN_SYMBOLS) -> DataFrame:
+    """Per (keys..., trade_date), Pearson IC of ``value`` against ``ret`` over their complete pairs.
+
+    ``long`` has one row per (fund, date, signal). Each group aggregates a handful of buffers, so
+    the partial aggregation stays inside whole-stage code generation however many signals are
+    evaluated (a wide row of one correlation per signal would exceed its field limit), and tasks
+    combine map-side to one buffer per (signal, date) before the shuffle. Columns
+    ``keys..., trade_date, ic, n_symbols``; a row exists only with ``min_symbols`` pairs.
+    """
+    complete = long.where(F.col(value).isNotNull() & F.col(ret).isNotNull())
+    out = complete.groupBy(*keys, "trade_date").agg(
+        safe_corr(value, ret).alias("ic"), F.count(F.lit(1)).alias("n_symbols")
+    )
+    return out.where(F.col("n_symbols") >= min_symbols)
+
+
 def unpivot_by_date(panel: DataFrame, factors: Sequence[str], carry: Sequence[str], value: str = "value") -> DataFrame:
     """Rows ``(carry..., factor, value)`` with the panel shuffled once by ``trade_date``.
 
@@ -124,20 +140,14 @@ def rolling_ic(daily: DataFrame, window: int = 252) -> DataFrame:
 def ic_decay(panel: DataFrame, horizons: Sequence[int], factors: Sequence[str] = FACTORS, min_symbols: int = MIN_SYMBOLS) -> DataFrame:
     """Mean daily Pearson IC of each factor against ``fwd_<h>`` forward returns for each horizon.
 
-    ``panel`` carries one ``fwd_<h>`` column per horizon. All (factor, horizon) correlations of a
-    date come from one aggregation.
+    ``panel`` carries one ``fwd_<h>`` column per horizon. Every bar is unpivoted to one row per
+    (factor, horizon) and all correlations come from one aggregation keyed by them and the date.
     """
-    aggs, names = [], []
-    for h in horizons:
-        for f in factors:
-            name = f"{f}@{h}"
-            names.append((name, f, h))
-            aggs.append(_n_complete(f, f"fwd_{h}").alias(f"{name}__n"))
-            aggs.append(safe_corr(f, f"fwd_{h}").alias(f"{name}__ic"))
-    wide = panel.groupBy("trade_date").agg(*aggs)
     structs = [
-        F.struct(F.lit(f).alias("factor"), F.lit(h).alias("horizon"), F.col(f"`{n}__ic`").alias("ic"), F.col(f"`{n}__n`").alias("n"))
-        for n, f, h in names
+        F.struct(F.lit(f).alias("factor"), F.lit(h).alias("horizon"), F.col(f).alias("value"), F.col(f"fwd_{h}").alias("ret"))
+        for h in horizons
+        for f in factors
     ]
-    long = wide.select("trade_date", F.inline(F.array(*structs))).where(F.col("n") >= min_symbols)
-    return long.groupBy("factor", "horizon").agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))
+    long = panel.select("trade_date", F.inline(F.array(*structs)))
+    daily = signal_ic(long, ["factor", "horizon"], min_symbols=min_symbols)
+    return daily.groupBy("factor", "horizon").agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))

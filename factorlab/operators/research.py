@@ -77,8 +77,9 @@ VOLATILITY_WINDOWS = (5, 10, 15, 20, 30, 40, 60)
 def window_sweep(bars: DataFrame, momentum_windows=MOMENTUM_WINDOWS, volatility_windows=VOLATILITY_WINDOWS, min_symbols: int = 5) -> DataFrame:
     """Mean daily Pearson IC of momentum, AVol and VVol for every window length.
 
-    All signals are built in one pass of per-fund windows and correlated with the next-bar return
-    in one aggregation per date: the sweep costs one shuffle of bars and one of partial sums.
+    All signals are built in one pass of per-fund windows, unpivoted to one row per (fund, date,
+    signal) and correlated with the next-bar return in one aggregation keyed by (family, window,
+    date): the sweep costs one shuffle of bars and one of partial sums, whatever the grid size.
     """
     signals = {}
     for w in momentum_windows:
@@ -86,14 +87,14 @@ def window_sweep(bars: DataFrame, momentum_windows=MOMENTUM_WINDOWS, volatility_
     for w in volatility_windows:
         signals[f"avol_{w}"] = ("avol", w, rolling_std_expr("amount", w))
         signals[f"vvol_{w}"] = ("vvol", w, rolling_std_expr("volume", w))
-    wide = bars.withColumns({k: v[2] for k, v in signals.items()}).withColumn("fwd_return", forward_return_expr(1))
-    daily = evaluation.daily_ic_wide(wide, list(signals))
+    wide = bars.withColumns({k: v[2] for k, v in signals.items()}).withColumn("ret", forward_return_expr(1))
     structs = [
-        F.struct(F.lit(fam).alias("family"), F.lit(w).alias("window"), F.col(f"{k}__ic").alias("ic"), F.col(f"{k}__n").alias("n"))
+        F.struct(F.lit(fam).alias("family"), F.lit(w).alias("window"), F.col(k).alias("value"))
         for k, (fam, w, _) in signals.items()
     ]
-    long = daily.select("trade_date", F.inline(F.array(*structs))).where(F.col("n") >= min_symbols)
-    return long.groupBy("family", "window").agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))
+    long = wide.select("trade_date", "ret", F.inline(F.array(*structs)))
+    daily = evaluation.signal_ic(long, ["family", "window"], min_symbols=min_symbols)
+    return daily.groupBy("family", "window").agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))
 
 
 # --- industry and universe views ------------------------------------------------------------
