@@ -20,29 +20,36 @@ from factorlab.operators.evaluation import unpivot_by_date
 PERIODS_PER_YEAR = 252
 
 
-def _ranked(panel: DataFrame, factors: Sequence[str], direction: int) -> DataFrame:
+def _ranked(panel: DataFrame, factors: Sequence[str], direction: int, entity: str = "symbol") -> DataFrame:
     """Non-NULL factor values with their position ``_i`` (1-based) and count ``_n`` per (factor, date)."""
-    long = unpivot_by_date(panel, factors, ["symbol", "trade_date", "fwd_return"])
+    long = unpivot_by_date(panel, factors, [entity, "trade_date", "fwd_return"])
     valued = long.where(F.col("value").isNotNull())
     w = Window.partitionBy("factor", "trade_date")
     order = (F.col("value") * F.lit(float(direction))).asc()
     return valued.withColumns(
-        {"_i": F.row_number().over(w.orderBy(order, F.col("symbol"))), "_n": F.count(F.lit(1)).over(w)}
+        {"_i": F.row_number().over(w.orderBy(order, F.col(entity))), "_n": F.count(F.lit(1)).over(w)}
     )
 
 
-def assign_legs(panel: DataFrame, factors: Sequence[str] = MERGED_FACTORS, quantiles: int = 5, direction: int = 1) -> DataFrame:
-    """Per (factor, date): short the lowest ``floor(n/quantiles)`` funds, long as many from the top.
+def assign_legs(
+    panel: DataFrame,
+    factors: Sequence[str] = MERGED_FACTORS,
+    quantiles: int = 5,
+    direction: int = 1,
+    entity: str = "symbol",
+) -> DataFrame:
+    """Per (factor, date): short the lowest ``floor(n/quantiles)`` entities, long as many from the top.
 
-    Funds are ordered by (value, symbol); ``direction=-1`` longs the low values instead. Dates
-    with fewer than ``quantiles`` valued funds get no legs. ``fwd_return`` is carried and may be
-    NULL: legs are picked before missing returns are dropped.
+    Entities (funds by default, or any column such as ``industry``) are ordered by (value,
+    entity); ``direction=-1`` longs the low values instead. Dates with fewer than ``quantiles``
+    valued entities get no legs. ``fwd_return`` is carried and may be NULL: legs are picked
+    before missing returns are dropped.
     """
-    r = _ranked(panel, factors, direction)
+    r = _ranked(panel, factors, direction, entity)
     q = F.floor(F.col("_n") / F.lit(quantiles))
     leg = F.when(F.col("_i") <= q, F.lit(-1)).when(F.col("_i") > F.col("_n") - q, F.lit(1))
     return r.withColumn("leg", leg).where(F.col("leg").isNotNull()).select(
-        "factor", "trade_date", "symbol", F.col("leg").cast("int"), "fwd_return"
+        "factor", "trade_date", entity, F.col("leg").cast("int"), "fwd_return"
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from factorlab import FACTORS, MERGED_FACTORS
 from factorlab.functions.exprs import average_rank, safe_corr
 from factorlab.functions.joins import bounded_broadcast
-from factorlab.operators import combine, evaluation
+from factorlab.operators import combine, evaluation, portfolio
 from factorlab.operators.quality import open_day_numbers
 from factorlab.operators.timeseries import forward_return_expr, momentum_expr, rolling_std_expr, series_window
 from factorlab.session import ensure_checkpoint_dir
@@ -112,14 +112,34 @@ def industry_neutral_ic(panel: DataFrame, factors: Sequence[str] = FACTORS) -> D
     return evaluation.complete_factor_rows(evaluation.mean_ic(evaluation.daily_ic(demeaned, factors)), factors)
 
 
-def industry_factor_means(panel: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
-    """Per (industry, date): bars and the mean of each factor's non-NULL values."""
+def industry_factor_means(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str | None = None) -> DataFrame:
+    """Per (industry, date): bars and the mean of each factor's non-NULL values.
+
+    With ``ret`` the mean of that return column's non-NULL values is added under the same
+    name, which makes the result an industry-level panel that the portfolio operators accept.
+    A date's industries are few, so the aggregation combines map-side to one buffer per
+    (industry, date) in each task.
+    """
     labelled = panel.where(F.col("industry").isNotNull())
+    extra = [F.avg(ret).alias(ret)] if ret else []
     return labelled.groupBy("industry", "trade_date").agg(
-        F.count(F.lit(1)).alias("n_funds"), *[F.avg(f).alias(f) for f in factors]
+        F.count(F.lit(1)).alias("n_funds"), *[F.avg(f).alias(f) for f in factors], *extra
     )
 
 
+def industry_long_short(merged_with_industry: DataFrame, factors: Sequence[str] = MERGED_FACTORS, quantiles: int = 5) -> DataFrame:
+    """Daily long-short returns of portfolios formed across industries rather than funds.
+
+    Each industry is one asset: its factor values and next-bar return are the means over its
+    funds that day. Per factor and date the top ``floor(n/quantiles)`` industries are held long
+    and as many from the bottom short, equal-weighted, as ``portfolio.assign_legs`` does for funds.
+    Columns ``factor, trade_date, ls_return``.
+    """
+    industries = industry_factor_means(merged_with_industry, factors, ret="fwd_return")
+    legs = portfolio.assign_legs(industries, factors, quantiles, entity="industry")
+    return portfolio.long_short_returns(legs)
+
+
 # --- regression and learned weights ---------------------------------------------------------
 
 REGRESSION_MIN_SYMBOLS = 12

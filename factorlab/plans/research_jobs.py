@@ -61,6 +61,22 @@ def universe_ic_report(spark: SparkSession, tables_dir: str, list_name: str = "s
     return evaluation.complete_factor_rows(evaluation.mean_ic(evaluation.daily_ic(panel)), FACTORS)
 
 
+def industry_long_short_sharpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sharpe ratio of quintile long-short portfolios formed across industries, per merged factor.
+
+    Industries play the part of the study's sector funds: each industry's factor values and
+    next-bar return are the means over its funds that day (industry as attach_industry gives it,
+    bars without one left out). One row per merged factor; ``n_dates`` counts non-NULL daily
+    returns and is 0 for a factor that never has legs.
+    """
+    merged = reference.attach_industry(_merged(spark, tables_dir), read_industry_map(spark, tables_dir))
+    summary = portfolio.sharpe_ratio(research.industry_long_short(merged))
+    names = spark.createDataFrame([(f,) for f in MERGED_FACTORS], "factor string")
+    return names.join(summary, "factor", "left").select(
+        "factor", "sharpe", F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates")
+    )
+
+
 def cross_sectional_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date OLS of the next-bar return on the six z-scored factors, averaged with t-statistics."""
     return research.cross_sectional_regression(research.standardized_features(_merged(spark, tables_dir)))

@@ -72,6 +72,7 @@ JOBS = {
     "momentum_window_sweep": (rj.momentum_window_sweep, ["family", "window"]),
     "industry_factor_means": (rj.industry_factor_means, ["industry", "trade_date"]),
     "industry_neutral_ic": (rj.industry_neutral_ic, F),
+    "industry_long_short_sharpe": (rj.industry_long_short_sharpe, F),
     "universe_ic_report": (rj.universe_ic_report, F),
     "factor_rank_autocorrelation": (rj.factor_rank_autocorrelation, FD),
     "iterative_factor_merge": (rp.iterative_factor_merge_job, ["round"]),
