@@ -146,8 +146,8 @@ def ewma_many(df: DataFrame, specs: Sequence[tuple[str, float, str]], by=BY, ord
     a block ``S[q] = r^q * sum_{p<=q} r^-p x[p]`` is an ordinary running sum, with ``r^-p``
     bounded by ``r^-B``; each row then adds ``r^(q+1)`` times the final ``S`` of the previous
     block, taken by a ``last(ignorenulls)`` running frame. Older blocks weigh less than ``r^B``
-    and drop out. The cost is O(rows) with three sorts of each fund's rows and no extra shuffle,
-    because ``(symbol, block)`` windows reuse the partitioning on symbol. Spans too far apart to
+    and drop out. The cost is O(rows) with one extra sort of each fund's rows and no extra
+    shuffle, because ``(symbol, block)`` windows reuse the partitioning on symbol. Spans too far apart to
     share a block length (their ``r^-B`` would overflow) are computed in separate groups.
     """
     specs = list(specs)
@@ -179,7 +179,9 @@ def ewma_many(df: DataFrame, specs: Sequence[tuple[str, float, str]], by=BY, ord
         sums[f"_ew_n{k}"] = shrink * F.sum(F.when(x.isNotNull(), x * grow).otherwise(F.lit(0.0))).over(wb)
         sums[f"_ew_d{k}"] = shrink * F.sum(F.when(x.isNotNull(), grow).otherwise(F.lit(0.0))).over(wb)
     staged = staged.withColumns(sums)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # Within a fund the block number only grows with the date, so ordering the carry by (block,
+    # date) equals ordering by date and reuses the sort of the block window above.
+    before = Window.partitionBy(*by_cols).orderBy("_ew_b", order).rowsBetween(Window.unboundedPreceding, -1)
     last_block = F.col("_ew_q") == block - 1
     carries = {}
     for k in range(len(specs)):
