@@ -1,5 +1,6 @@
-"""Readers for the raw feed and the reference tables, each with an explicit schema."""
+"""Readers for the raw feed, the reference tables and plain daily-bar tables, with explicit schemas."""
 
+from factorlab.sources.bars import STUDY_UNIVERSE, keep_funds, load_bars, load_universe
 from factorlab.sources.tables import (
     BAR_FEED_SCHEMA,
     read_bar_feed,
@@ -13,6 +14,10 @@ from factorlab.sources.tables import (
 
 __all__ = [
     "BAR_FEED_SCHEMA",
+    "STUDY_UNIVERSE",
+    "keep_funds",
+    "load_bars",
+    "load_universe",
     "read_bar_feed",
     "read_funds",
     "read_industry_map",
