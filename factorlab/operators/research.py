@@ -100,18 +100,35 @@ def window_sweep(bars: DataFrame, momentum_windows=MOMENTUM_WINDOWS, volatility_
 # --- industry and universe views ------------------------------------------------------------
 
 
-def industry_neutral_ic(panel: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
-    """Mean daily IC of each factor after subtracting its (date, industry) mean.
+def industry_demeaned(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Bars with an industry, each factor minus its (date, industry) mean of non-NULL values.
 
-    ``panel`` carries an ``industry`` column; rows without one are left out. The panel is shuffled
-    once by date; the demeaning window and the per-date correlations reuse that partitioning.
+    ``panel`` carries an ``industry`` column; rows without one are left out. The panel is
+    shuffled once by date, and the demeaning window as well as any per-date aggregation or
+    ranking that follows reuse that partitioning.
     """
     labelled = panel.where(F.col("industry").isNotNull()).repartition("trade_date")
     w = Window.partitionBy("trade_date", "industry")
-    demeaned = labelled.withColumns({f: F.col(f) - F.avg(f).over(w) for f in factors})
+    return labelled.withColumns({f: F.col(f) - F.avg(f).over(w) for f in factors})
+
+
+def industry_neutral_ic(panel: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Mean daily IC of each factor after subtracting its (date, industry) mean."""
+    demeaned = industry_demeaned(panel, factors)
     return evaluation.complete_factor_rows(evaluation.mean_ic(evaluation.daily_ic(demeaned, factors)), factors)
 
 
+def industry_neutral_long_short(merged_with_industry: DataFrame, factors: Sequence[str] = MERGED_FACTORS, quantiles: int = 5) -> DataFrame:
+    """Daily long-short returns of quintile portfolios picked on industry-demeaned factor values.
+
+    Funds are ranked across the whole market by how far their value sits above their industry's
+    mean that day, so the portfolio's bets are within industries rather than between them.
+    Columns ``factor, trade_date, ls_return``.
+    """
+    demeaned = industry_demeaned(merged_with_industry, factors)
+    return portfolio.long_short_returns(portfolio.assign_legs(demeaned, factors, quantiles))
+
+
 def industry_factor_means(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str | None = None) -> DataFrame:
     """Per (industry, date): bars and the mean of each factor's non-NULL values.
 

@@ -61,20 +61,36 @@ def universe_ic_report(spark: SparkSession, tables_dir: str, list_name: str = "s
     return evaluation.complete_factor_rows(evaluation.mean_ic(evaluation.daily_ic(panel)), FACTORS)
 
 
+def _sharpe_rows(spark: SparkSession, returns: DataFrame) -> DataFrame:
+    """One Sharpe row per merged factor; ``n_dates`` is 0 for a factor that never has legs."""
+    summary = portfolio.sharpe_ratio(returns)
+    names = spark.createDataFrame([(f,) for f in MERGED_FACTORS], "factor string")
+    return names.join(summary, "factor", "left").select(
+        "factor", "sharpe", F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates")
+    )
+
+
+def _merged_with_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reference.attach_industry(_merged(spark, tables_dir), read_industry_map(spark, tables_dir))
+
+
 def industry_long_short_sharpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sharpe ratio of quintile long-short portfolios formed across industries, per merged factor.
 
     Industries play the part of the study's sector funds: each industry's factor values and
     next-bar return are the means over its funds that day (industry as attach_industry gives it,
-    bars without one left out). One row per merged factor; ``n_dates`` counts non-NULL daily
-    returns and is 0 for a factor that never has legs.
+    bars without one left out).
     """
-    merged = reference.attach_industry(_merged(spark, tables_dir), read_industry_map(spark, tables_dir))
-    summary = portfolio.sharpe_ratio(research.industry_long_short(merged))
-    names = spark.createDataFrame([(f,) for f in MERGED_FACTORS], "factor string")
-    return names.join(summary, "factor", "left").select(
-        "factor", "sharpe", F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates")
-    )
+    return _sharpe_rows(spark, research.industry_long_short(_merged_with_industry(spark, tables_dir)))
+
+
+def industry_neutral_long_short_sharpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sharpe ratio of quintile long-short portfolios picked on industry-demeaned factor values.
+
+    Against the plain long-short report this separates stock selection within industries from
+    industry bets. Bars without an industry are left out.
+    """
+    return _sharpe_rows(spark, research.industry_neutral_long_short(_merged_with_industry(spark, tables_dir)))
 
 
 def cross_sectional_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

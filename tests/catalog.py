@@ -73,6 +73,7 @@ JOBS = {
     "industry_factor_means": (rj.industry_factor_means, ["industry", "trade_date"]),
     "industry_neutral_ic": (rj.industry_neutral_ic, F),
     "industry_long_short_sharpe": (rj.industry_long_short_sharpe, F),
+    "industry_neutral_long_short_sharpe": (rj.industry_neutral_long_short_sharpe, F),
     "universe_ic_report": (rj.universe_ic_report, F),
     "factor_rank_autocorrelation": (rj.factor_rank_autocorrelation, FD),
     "iterative_factor_merge": (rp.iterative_factor_merge_job, ["round"]),
