@@ -1,7 +1,7 @@
 """Factor redundancy: correlation matrices, per-date standardisation and equal-weight merges.
 
-A pooled correlation matrix is one global aggregation: every task folds its rows into
-k(k+1)/2 partial covariance buffers and one task merges them, whatever the panel size.
+A pooled correlation matrix is one aggregation keyed by factor pair: every task folds its rows
+into k(k+1)/2 small covariance buffers before the shuffle, whatever the panel size.
 Standardisation is a window over ``trade_date`` with no ordering, so each date's cross-section
 is buffered once and all factors are scaled in one pass.
 """
@@ -14,43 +14,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS
-from factorlab.functions.exprs import safe_corr
+from factorlab.functions.exprs import clamp_unit
 
 MIN_SYMBOLS = 5
 
 
-def _diag(f: str) -> Column:
-    """A factor's correlation with itself: 1 wherever it is defined."""
-    c = F.col(f)
-    return F.when((F.count(c) >= 2) & (F.stddev_samp(c) > 0), F.lit(1.0))
-
-
 def _pairs(factors: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(factors)) for j in range(i, len(factors))]
 
 
-def _matrix_rows(agg_row: DataFrame, factors: Sequence[str], keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """Expand ``c_i_j`` (and ``<extra>_i_j``) columns to both orders of every pair."""
-    structs = []
-    for i, j in _pairs(factors):
-        fields = [F.col(f"c_{i}_{j}").alias("corr"), *[F.col(f"{e}_{i}_{j}").alias(e) for e in extra]]
-        structs.append(F.struct(F.lit(factors[i]).alias("factor_a"), F.lit(factors[j]).alias("factor_b"), *fields))
-        if i != j:
-            structs.append(F.struct(F.lit(factors[j]).alias("factor_a"), F.lit(factors[i]).alias("factor_b"), *fields))
-    return agg_row.select(*keys, F.inline(F.array(*structs)))
+def pair_rows(panel: DataFrame, factors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per panel row and unordered factor pair (diagonal included) where both are valued.
+
+    Columns ``keys..., factor_a, factor_b, a, b``. Grouping these rows by pair keeps every
+    aggregate narrow (a handful of buffers), so the partial aggregation stays inside whole-stage
+    code generation whatever the number of factors, and each task combines its rows map-side
+    into one buffer per pair (and key) before anything is shuffled.
+    """
+    structs = [
+        F.struct(
+            F.lit(factors[i]).alias("factor_a"), F.lit(factors[j]).alias("factor_b"),
+            F.col(factors[i]).alias("a"), F.col(factors[j]).alias("b"),
+        )
+        for i, j in _pairs(factors)
+    ]
+    exploded = panel.select(*keys, F.inline(F.array(*structs)))
+    return exploded.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+
+
+def _pair_corr() -> Column:
+    """Correlation of a pair's complete rows: 1 on the diagonal wherever the factor varies.
+
+    NULL with fewer than two rows or zero variance on either side.
+    """
+    sd_a, sd_b = F.stddev_samp("a"), F.stddev_samp("b")
+    diag = F.when((F.count(F.lit(1)) >= 2) & (sd_a > 0), F.lit(1.0))
+    off = clamp_unit(F.try_divide(F.covar_samp("a", "b"), sd_a * sd_b))
+    return F.when(F.col("factor_a") == F.col("factor_b"), diag).otherwise(off)
+
+
+def _both_orders(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Write each unordered pair as (a, b) and, off the diagonal, also as (b, a)."""
+    vals = [F.col(f) for f in fields]
+    fwd = F.struct(F.col("factor_a").alias("factor_a"), F.col("factor_b").alias("factor_b"), *vals)
+    rev = F.struct(F.col("factor_b").alias("factor_a"), F.col("factor_a").alias("factor_b"), *vals)
+    both = F.when(F.col("factor_a") == F.col("factor_b"), F.array(fwd)).otherwise(F.array(fwd, rev))
+    return pairs.select(F.inline(both))
 
 
 def factor_correlation(panel: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Pooled Pearson correlation of every ordered pair, over rows where both are non-NULL.
 
     Columns ``factor_a, factor_b, corr``; k*k rows with the diagonal. Each unordered pair is
-    computed once and written in both orders, so the matrix is exactly symmetric.
+    computed once and written in both orders, so the matrix is exactly symmetric. A pair with no
+    complete row still gets a row, with a NULL correlation.
     """
-    aggs = [
-        (_diag(factors[i]) if i == j else safe_corr(factors[i], factors[j])).alias(f"c_{i}_{j}")
-        for i, j in _pairs(factors)
-    ]
-    return _matrix_rows(panel.agg(*aggs), factors, [])
+    g = pair_rows(panel, factors).groupBy("factor_a", "factor_b").agg(_pair_corr().alias("corr"))
+    return _both_orders(_all_pairs(panel, factors).join(g, ["factor_a", "factor_b"], "left"), ["corr"])
+
+
+def _all_pairs(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The k(k+1)/2 unordered pairs as a small table, so that empty pairs keep their row."""
+    rows = [(factors[i], factors[j]) for i, j in _pairs(factors)]
+    return panel.sparkSession.createDataFrame(rows, "factor_a string, factor_b string")
 
 
 def factor_correlation_by_date(panel: DataFrame, factors: Sequence[str] = FACTORS, min_symbols: int = MIN_SYMBOLS) -> DataFrame:
@@ -59,18 +85,14 @@ def factor_correlation_by_date(panel: DataFrame, factors: Sequence[str] = FACTOR
     A date counts for a pair with at least ``min_symbols`` funds valued on both and non-zero
     variance on both sides. Columns ``factor_a, factor_b, corr, n_dates``.
     """
-    aggs = []
-    for i, j in _pairs(factors):
-        a, b = F.col(factors[i]), F.col(factors[j])
-        n = F.count(F.when(b.isNotNull(), a))
-        c = _diag(factors[i]) if i == j else safe_corr(a, b)
-        aggs.append(F.when(n >= min_symbols, c).alias(f"d_{i}_{j}"))
-    daily = panel.groupBy("trade_date").agg(*aggs)
-    summary = daily.agg(
-        *[F.avg(f"d_{i}_{j}").alias(f"c_{i}_{j}") for i, j in _pairs(factors)],
-        *[F.count(f"d_{i}_{j}").alias(f"n_dates_{i}_{j}") for i, j in _pairs(factors)],
+    daily = pair_rows(panel, factors, ["trade_date"]).groupBy("trade_date", "factor_a", "factor_b").agg(
+        F.when(F.count(F.lit(1)) >= min_symbols, _pair_corr()).alias("d")
+    )
+    summary = daily.groupBy("factor_a", "factor_b").agg(F.avg("d").alias("corr"), F.count("d").alias("n_dates"))
+    full = _all_pairs(panel, factors).join(summary, ["factor_a", "factor_b"], "left").select(
+        "factor_a", "factor_b", "corr", F.coalesce(F.col("n_dates"), F.lit(0)).alias("n_dates")
     )
-    return _matrix_rows(summary, factors, [], extra=["n_dates"])
+    return _both_orders(full, ["corr", "n_dates"])
 
 
 def correlated_pairs(corr: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -59,4 +59,5 @@ def test_ic_and_correlation_aggregate_partially_before_shuffling(spark, tables):
     ic = plan(evaluation.daily_ic(panel))
     assert re.search(r"Exchange hashpartitioning\(trade_date[^\n]*\n[^\n]*partial_", ic) or "partial_covar_samp" in ic
     corr = plan(combine.factor_correlation(panel))
-    assert "Exchange SinglePartition" in corr and "partial_covar_samp" in corr
+    assert "partial_covar_samp" in corr
+    assert any(k.startswith("factor_a,factor_b") for k in exchanges(corr)), exchanges(corr)
