@@ -5,28 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions estimated above this size are joined by shuffle instead of broadcast.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Dimension tables with more rows than this are joined by shuffle instead of broadcast. The
+# tables broadcast here (open days, fund list, industry labels, universes) have a few narrow
+# columns, so this many rows stays well under a hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``, computed from file sizes without running a job.
-
-    For scans with filters or projections it is an upper bound: Spark does not shrink the
-    estimate for a filter it cannot evaluate statically.
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) if isinstance(size, int) else int(size.toString())
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a dimension table for broadcast only when it has at most ``max_rows`` rows.
 
-    Dimension tables (the trade calendar, the fund list, industry labels, universes) are small
-    by construction, but the bound is checked rather than assumed: above it the hint is left out
-    and Spark plans a shuffle join, or broadcasts at run time if adaptive execution measures the
-    side below its own threshold.
+    The bound is counted, not assumed: a table over it is left unmarked and Spark plans a
+    shuffle join (or broadcasts at run time if adaptive execution measures it small enough).
+    Meant for small reference tables; the count is one short job over them.
     """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -214,42 +214,45 @@ def cross_sectional_regression(features: DataFrame, factors: Sequence[str] = MER
     return g.select("term", "coef", t_stat.alias("t_stat"), "n_dates")
 
 
-def split_dates(complete: DataFrame, train_share: float = 0.7) -> DataFrame:
-    """The distinct dates of ``complete`` with ``train``: true for the first ``floor(share * count)``.
+def train_cutoff(complete: DataFrame, train_share: float = 0.7):
+    """The last training date: the ``floor(share * count)``-th of the distinct dates of ``complete``.
 
-    One ordered window over the distinct dates, a table bounded by the calendar.
+    One ordered window over the distinct dates, a table bounded by the calendar; only the date
+    itself reaches the driver. ``None`` when no date is a training date.
     """
     dates = complete.select("trade_date").distinct()
     w = Window.orderBy("trade_date")
     numbered = dates.withColumns({"_i": F.row_number().over(w), "_n": F.count(F.lit(1)).over(Window.partitionBy())})
-    return numbered.select("trade_date", (F.col("_i") <= F.floor(F.col("_n") * F.lit(train_share))).alias("train"))
+    train = numbered.where(F.col("_i") <= F.floor(F.col("_n") * F.lit(train_share)))
+    return train.agg(F.max("trade_date")).first()[0]
 
 
 def learned_factor_weights(features: DataFrame, factors: Sequence[str] = MERGED_FACTORS, ridge: float = 0.01, train_share: float = 0.7, min_symbols: int = 5) -> DataFrame:
     """Ridge weights learned on the earlier dates, and the combined score's IC on the later ones.
 
     Minimises ``mean((y - b - w.x)^2) + ridge * |w|^2`` with an unpenalised intercept. The
-    solution needs only the training rows' means and population covariances, which one global
-    aggregation yields; the driver solves the resulting small system. Output ``term, weight``:
-    the intercept, one weight per factor and ``test_mean_ic``.
+    complete feature rows are checkpointed to the shared checkpoint folder, since three jobs read
+    them (the date split, the training moments and the test IC). The solution needs only the
+    training rows' means and population covariances, which one global aggregation yields; the
+    driver solves the resulting small system. Output ``term, weight``: the intercept, one weight
+    per factor and ``test_mean_ic``.
     """
     spark = features.sparkSession
-    complete = _complete(features, factors)
-    split = bounded_broadcast(split_dates(complete, train_share))
-    tagged = complete.join(split, "trade_date")
-    train = tagged.where(F.col("train"))
     zs = [f"z_{f}" for f in factors]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("fwd_return").alias("my")]
-    aggs += [F.avg(z).alias(f"m_{i}") for i, z in enumerate(zs)]
-    for i in range(len(zs)):
-        aggs.append(F.covar_pop(zs[i], "fwd_return").alias(f"cy_{i}"))
-        for j in range(i, len(zs)):
-            aggs.append(F.covar_pop(zs[i], zs[j]).alias(f"c_{i}_{j}"))
-    stats = train.agg(*aggs).collect()[0]
+    ensure_checkpoint_dir(spark)
+    complete = _complete(features, factors).select("trade_date", "fwd_return", *zs).checkpoint()
+    cutoff = train_cutoff(complete, train_share)
     k = len(zs)
-    if not stats["n"]:
-        weights = [None] * (k + 1)
-    else:
+    weights: list = [None] * (k + 1)
+    if cutoff is not None:
+        train = complete.where(F.col("trade_date") <= F.lit(cutoff))
+        aggs = [F.count(F.lit(1)).alias("n"), F.avg("fwd_return").alias("my")]
+        aggs += [F.avg(z).alias(f"m_{i}") for i, z in enumerate(zs)]
+        for i in range(k):
+            aggs.append(F.covar_pop(zs[i], "fwd_return").alias(f"cy_{i}"))
+            for j in range(i, k):
+                aggs.append(F.covar_pop(zs[i], zs[j]).alias(f"c_{i}_{j}"))
+        stats = train.agg(*aggs).first()
         cov = np.empty((k, k))
         for i in range(k):
             for j in range(i, k):
@@ -259,15 +262,14 @@ def learned_factor_weights(features: DataFrame, factors: Sequence[str] = MERGED_
         b = stats["my"] - float(np.dot(w, [stats[f"m_{i}"] for i in range(k)]))
         weights = [b, *[float(x) for x in w]]
     rows = [("intercept", weights[0]), *[(f, weights[i + 1]) for i, f in enumerate(factors)]]
-    if weights[0] is None:
-        test_ic = None
-    else:
+    test_ic = None
+    if cutoff is not None:
         score = F.lit(weights[0])
         for i, z in enumerate(zs):
             score = score + F.lit(weights[i + 1]) * F.col(z)
-        test = tagged.where(~F.col("train")).withColumn("score", score)
+        test = complete.where(F.col("trade_date") > F.lit(cutoff)).withColumn("score", score)
         daily = evaluation.daily_ic(test, ["score"], min_symbols=min_symbols)
-        test_ic = daily.agg(F.avg("ic")).collect()[0][0]
+        test_ic = daily.agg(F.avg("ic")).first()[0]
     rows.append(("test_mean_ic", test_ic))
     return spark.createDataFrame(rows, "term string, weight double")
 
