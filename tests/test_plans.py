@@ -61,3 +61,21 @@ def test_ic_and_correlation_aggregate_partially_before_shuffling(spark, tables):
     corr = plan(combine.factor_correlation(panel))
     assert "partial_covar_samp" in corr
     assert any(k.startswith("factor_a,factor_b") for k in exchanges(corr)), exchanges(corr)
+
+
+def test_broadcast_only_within_the_counted_bound(spark):
+    from factorlab.functions.joins import bounded_broadcast, has_at_most
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.range(50).withColumnRenamed("id", "k")
+        assert has_at_most(dim, 50) and not has_at_most(dim, 49)
+        small = plan(facts.join(bounded_broadcast(dim, max_rows=50), "k"))
+        large = plan(facts.join(bounded_broadcast(dim, max_rows=49), "k"))
+        assert "BroadcastHashJoin" in small
+        assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
