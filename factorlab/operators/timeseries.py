@@ -31,6 +31,15 @@ def trailing(n: int, by=BY, order=ORDER) -> Window:
     return series_window(by, order).rowsBetween(-(n - 1), Window.currentRow)
 
 
+def has_rows(n: int, by=BY, order=ORDER) -> Column:
+    """Whether the fund has at least ``n`` rows up to and including this one.
+
+    A row number is O(1) per row and shared by every frame, where a ``count`` over a sliding
+    frame is re-aggregated on each row.
+    """
+    return F.row_number().over(series_window(by, order)) >= n
+
+
 def momentum_expr(n: int, price: str = "close", by=BY, order=ORDER) -> Column:
     """``price[t] / price[t-n] - 1``; NULL for a fund's first ``n`` bars."""
     return F.try_divide(F.col(price), F.lag(price, n).over(series_window(by, order))) - F.lit(1.0)
@@ -49,7 +58,7 @@ def difference(df: DataFrame, col: str, lag: int = 1, out: str | None = None, by
 def rolling_std_expr(col: str, n: int, by=BY, order=ORDER) -> Column:
     """Sample deviation of the last ``n`` values; NULL unless all ``n`` rows exist and are non-NULL."""
     w = trailing(n, by, order)
-    full = (F.count(F.lit(1)).over(w) == n) & (F.count(col).over(w) == n)
+    full = has_rows(n, by, order) & (F.count(col).over(w) == n)
     return F.when(full, F.stddev_samp(col).over(w))
 
 
@@ -65,7 +74,7 @@ def rolling_sum_expr(col: str, n: int, min_valid: int | None = None, by=BY, orde
     """
     v = n if min_valid is None else min_valid
     w = trailing(n, by, order)
-    ok = (F.count(F.lit(1)).over(w) == n) & (F.count(col).over(w) >= v)
+    ok = has_rows(n, by, order) & (F.count(col).over(w) >= v)
     return F.when(ok, F.coalesce(F.sum(col).over(w), F.lit(0.0)))
 
 
@@ -77,7 +86,7 @@ def rolling_sum(df: DataFrame, col: str, window: int = 20, min_valid: int | None
 def rolling_mean_expr(col: str, n: int, by=BY, order=ORDER) -> Column:
     """Mean of the last ``n`` values; NULL unless all ``n`` rows exist and are non-NULL."""
     w = trailing(n, by, order)
-    full = (F.count(F.lit(1)).over(w) == n) & (F.count(col).over(w) == n)
+    full = has_rows(n, by, order) & (F.count(col).over(w) == n)
     return F.when(full, F.avg(col).over(w))
 
 
