@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from factorlab import FACTORS, MERGED_FACTORS
 from factorlab.functions.exprs import average_rank, safe_corr

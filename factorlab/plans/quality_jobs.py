@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorlab.operators import quality, reference
 from factorlab.operators.cleaning import bar_candidates, validate_feed

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS, MERGED_FACTORS
-from factorlab.functions.joins import bounded_broadcast
 from factorlab.operators import combine, evaluation, portfolio, reference, research
 from factorlab.operators.cleaning import clean_bars
 from factorlab.operators.quality import open_day_numbers
