@@ -1,9 +1,9 @@
 """Information coefficients: how well each factor predicts the next return across funds.
 
 A daily IC is a correlation across the funds of one date, so every operator here groups by
-``trade_date``. Pearson ICs for all factors come from one ``groupBy(trade_date)`` with a
-correlation per factor, so the shuffle carries partial aggregates rather than one row per
-(fund, factor). Rank ICs need an order within each (factor, date); the panel is shuffled once by
+``trade_date``. Pearson ICs unpivot each bar to one row per factor and group by (factor, date):
+tasks fold their rows into one small buffer per group before the shuffle, so it carries partial
+aggregates rather than one row per (fund, factor). Rank ICs need an order within each (factor, date); the panel is shuffled once by
 date and unpivoted inside each partition, and the ranking windows and the final aggregation reuse
 that partitioning. A date's cross-section is bounded by the number of listed funds.
 """
@@ -21,40 +21,17 @@ from factorlab.functions.exprs import average_rank, safe_corr
 MIN_SYMBOLS = 5
 
 
-def _n_complete(value: str, ret: str) -> Column:
-    return F.count(F.when(F.col(ret).isNotNull(), F.col(value)))
-
-
-def daily_ic_wide(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str = "fwd_return", names: Sequence[str] | None = None) -> DataFrame:
-    """One row per date: ``<name>__n`` complete pairs and ``<name>__ic`` Pearson IC per factor."""
-    names = list(names or factors)
-    aggs = []
-    for f, name in zip(factors, names):
-        aggs.append(_n_complete(f, ret).alias(f"{name}__n"))
-        aggs.append(safe_corr(f, ret).alias(f"{name}__ic"))
-    return panel.groupBy("trade_date").agg(*aggs)
-
-
-def wide_to_long(wide: DataFrame, names: Sequence[str], keys: Sequence[str], fields: dict[str, str], label: str = "factor") -> DataFrame:
-    """Unpivot ``<name>__<suffix>`` columns into rows ``(keys..., label, fields...)``."""
-    structs = [
-        F.struct(F.lit(n).alias(label), *[F.col(f"{n}__{suffix}").alias(out) for out, suffix in fields.items()])
-        for n in names
-    ]
-    return wide.select(*keys, F.inline(F.array(*structs)))
-
-
 def daily_ic(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str = "fwd_return", min_symbols: int = MIN_SYMBOLS) -> DataFrame:
     """Per factor and date, Pearson IC over the funds with both a value and a return.
 
     Columns ``factor, trade_date, ic, n_symbols``. A row exists only with at least
-    ``min_symbols`` complete pairs; ``ic`` is NULL, not an error, at zero variance.
+    ``min_symbols`` complete pairs; ``ic`` is NULL, not an error, at zero variance. Each bar is
+    unpivoted to one row per factor, so the aggregation stays narrow for any number of factors.
     """
-    wide = daily_ic_wide(panel, factors, ret)
-    long = wide_to_long(wide, factors, ["trade_date"], {"ic": "ic", "n_symbols": "n"})
-    return long.where(F.col("n_symbols") >= min_symbols).select(
-        "factor", "trade_date", "ic", F.col("n_symbols").cast("bigint").alias("n_symbols")
-    )
+    structs = [F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors]
+    long = panel.select("trade_date", F.col(ret).alias("ret"), F.inline(F.array(*structs)))
+    out = signal_ic(long, ["factor"], min_symbols=min_symbols)
+    return out.select("factor", "trade_date", "ic", F.col("n_symbols").cast("bigint"))
 
 
 def signal_ic(long: DataFrame, keys: Sequence[str], value: str = "value", ret: str = "ret", min_symbols: int = MIN_SYMBOLS) -> DataFrame:
