@@ -232,9 +232,9 @@ def learned_factor_weights(features: DataFrame, factors: Sequence[str] = MERGED_
     Minimises ``mean((y - b - w.x)^2) + ridge * |w|^2`` with an unpenalised intercept. The
     complete feature rows are checkpointed to the shared checkpoint folder, since three jobs read
     them (the date split, the training moments and the test IC). The solution needs only the
-    training rows' means and population covariances, which one global aggregation yields; the
-    driver solves the resulting small system. Output ``term, weight``: the intercept, one weight
-    per factor and ``test_mean_ic``.
+    training rows' means and population covariances: one aggregation keyed by variable pair
+    yields the 28 of them, and the driver solves the resulting small system. Output
+    ``term, weight``: the intercept, one weight per factor and ``test_mean_ic``.
     """
     spark = features.sparkSession
     zs = [f"z_{f}" for f in factors]
@@ -245,20 +245,19 @@ def learned_factor_weights(features: DataFrame, factors: Sequence[str] = MERGED_
     weights: list = [None] * (k + 1)
     if cutoff is not None:
         train = complete.where(F.col("trade_date") <= F.lit(cutoff))
-        aggs = [F.count(F.lit(1)).alias("n"), F.avg("fwd_return").alias("my")]
-        aggs += [F.avg(z).alias(f"m_{i}") for i, z in enumerate(zs)]
-        for i in range(k):
-            aggs.append(F.covar_pop(zs[i], "fwd_return").alias(f"cy_{i}"))
-            for j in range(i, k):
-                aggs.append(F.covar_pop(zs[i], zs[j]).alias(f"c_{i}_{j}"))
-        stats = train.agg(*aggs).first()
+        names = [*zs, "fwd_return"]
+        moments = combine.pair_rows(train, names).groupBy("factor_a", "factor_b").agg(
+            F.avg("a").alias("mean"), F.covar_pop("a", "b").alias("cov")
+        )
+        got = {(r["factor_a"], r["factor_b"]): r for r in moments.collect()}
         cov = np.empty((k, k))
         for i in range(k):
             for j in range(i, k):
-                cov[i, j] = cov[j, i] = stats[f"c_{i}_{j}"]
-        cy = np.array([stats[f"cy_{i}"] for i in range(k)])
+                cov[i, j] = cov[j, i] = got[(zs[i], zs[j])]["cov"]
+        cy = np.array([got[(zs[i], "fwd_return")]["cov"] for i in range(k)])
+        means = [got[(z, z)]["mean"] for z in zs]
         w = np.linalg.solve(cov + ridge * np.eye(k), cy)
-        b = stats["my"] - float(np.dot(w, [stats[f"m_{i}"] for i in range(k)]))
+        b = got[("fwd_return", "fwd_return")]["mean"] - float(np.dot(w, means))
         weights = [b, *[float(x) for x in w]]
     rows = [("intercept", weights[0]), *[(f, weights[i + 1]) for i, f in enumerate(factors)]]
     test_ic = None
