@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -15,6 +14,8 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     from pyspark.sql import SparkSession
 
+    from factorlab.session import ensure_checkpoint_dir
+
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("factorlab-tests")
@@ -26,10 +27,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="factorlab-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    ensure_checkpoint_dir(session)
     yield session
 
 
