@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,6 @@ PAIR = re.compile(
     re.A,
 )
 PART = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"']+)""")
-NAME = re.compile(r"[A-Za-z_$][\w.$]*", re.A)
 
 # Words in names that call for a secret, and how strongly.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "signing": 0.6, "encryption": 0.6, "access": 0.4, "key": 0.5, "pass": 0.7}
@@ -56,20 +57,34 @@ def literal_score(literal: str) -> float:
     return min(1.0, entropy / 4) * min(1.0, (1 + kinds) / 3)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """Each literal with every name it reaches: the one it is assigned to, and names set to that one."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+def assigned_literals(text: str) -> Iterator[tuple[float, int, int]]:
+    """Each assigned literal's place, with the best score among all names that it reaches.
+
+    A name reaches the literals assigned to it, and those of every name used in its value.
+    """
+    latest: dict[str, int] = {}
+    pairs: list[tuple[list[int], list[tuple[int, int]]]] = []
+    scores: list[float] = []
     for pair in PAIR.finditer(text):
-        spans = []
+        used, literals = [], []
         for part in PART.finditer(text, *pair.span("value")):
-            word = part[3]
-            if word is not None and NAME.fullmatch(word) and word in constants:
-                spans += constants[word]
-            elif word != "+":
-                spans.append(part.span(part.lastindex))
-        constants[pair["name"]] = spans = list(dict.fromkeys(spans))[:1000] if len(spans) > 1000 else spans
-        for start, end in spans:
-            yield pair["name"], start, end
+            if part[3] in latest:
+                used.append(latest[part[3]])
+            elif part[3] != "+":
+                literals.append(part.span(part.lastindex))
+        latest[pair["name"]] = len(pairs)
+        pairs.append((used, literals))
+        scores.append(name_score(pair["name"]))
+    # A value only uses earlier pairs, so one pass from the end carries every score all the way.
+    for (used, literals), score in zip(reversed(pairs), _from_the_end(scores)):
+        for i in used:
+            scores[i] = max(scores[i], score)
+        yield from ((score, *span) for span in literals)
+
+
+def _from_the_end(scores: list[float]) -> Iterator[float]:
+    """The scores as they stand when their turn comes."""
+    return (scores[i] for i in range(len(scores) - 1, -1, -1))
 
 
 def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[str, int, int]]:
@@ -87,16 +102,15 @@ def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[str, int, int]
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if pairs:
-        known = sorted((a, b) for _, a, b in found)
-        extra = {(a, b) for name, a, b in assigned_literals(text) if (s := name_score(name)) and s * literal_score(text[a:b]) >= threshold}
-        found += [("literal", a, b) for a, b in extra if not _overlaps(known, a, b)]
+        known = sorted(found, key=lambda f: f[1])
+        starts, ends = [f[1] for f in known], list(accumulate((f[2] for f in known), max))
+        for score, a, b in assigned_literals(text):
+            before = bisect_left(starts, b)
+            if score >= threshold and score * literal_score(text[a:b]) >= threshold and not (before and ends[before - 1] > a):
+                found.append(("literal", a, b))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
-def _overlaps(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, b in spans)
-
-
 def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with each secret, overlapping ones together, replaced by ``[secret]``."""
     parts, at = [], 0
@@ -147,6 +161,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"] != "literal")
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
