@@ -11,14 +11,15 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from factorlab.llm.word_tokens import WordTokenizer
 from factorlab.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,32 +28,17 @@ BITS = 16
 TIE_BITS = 15
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as the tokenizer gives them; words seen before are looked up.
+def content_points(ids: list[bytes], kind: np.dtype, vocabulary: int) -> np.ndarray:
+    """Each document's mean over its tokens, every token being a fixed random direction."""
+    directions = _directions(vocabulary)
+    starts = np.cumsum([0, *(len(i) // kind.itemsize for i in ids)])
+    sums = np.add.reduceat(directions[np.frombuffer(b"".join(ids), kind)], starts[:-1], axis=0)
+    return sums / np.diff(starts)[:, None]
 
-    For tokenizers that drop white space and never join characters across it.
-    """
-
-    def __init__(self, spec: str, max_words: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}
-        # A fixed random direction for each token, the same in every task.
-        self.directions = np.random.default_rng(7).standard_normal((self.tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
-    def point(self, ids: bytes) -> np.ndarray:
-        """The mean direction of a document's tokens."""
-        return self.directions[np.frombuffer(ids, self.kind)].mean(axis=0)
+@cache
+def _directions(vocabulary: int) -> np.ndarray:
+    return np.random.default_rng(7).standard_normal((vocabulary, DIMENSIONS)).astype(np.float32)
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -100,14 +86,13 @@ def tokenized(docs: DataFrame, spec: str, end_id: int, id_col: str, text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(shared.value)
         end = np.array([end_id], tokenizer.kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = [t + end for t in tokenizer([t or "" for t in part.column(1).to_pylist()])]
-                points = np.stack([tokenizer.point(i) for i in ids])
+                points = content_points(ids, tokenizer.kind, len(tokenizer.ends_word))
                 grid = np.clip((points + 1) * (1 << BITS - 1), 0, (1 << BITS) - 1)
                 n = pa.array([len(i) // tokenizer.kind.itemsize for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hilbert_key(grid, BITS)), n, pa.array(ids, pa.binary())], ["id", "place", "n", "ids"])
