@@ -12,19 +12,23 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from itertools import accumulate
-from math import exp, expm1, inf, log
+from math import exp, expm1, inf
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+SCALE = 10.0
 MODEL = "piece_bpe_32k.model"
 SEGMENTATIONS = "rank int, ids array<int>, log_prob double, inclusion double"
 
@@ -36,13 +40,15 @@ class Segmenter:
     frequencies do; ``sharpness`` is its exponent. Characters without a piece become their bytes.
     """
 
-    def __init__(self, model: bytes, sharpness: float = 1.0, max_words: int = 300_000):
+    def __init__(self, model: bytes, sharpness: float = 1.0, max_words: int = 60_000):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = [i for i in range(sp.vocab_size()) if not (sp.is_control(i) or sp.is_byte(i) or sp.is_unknown(i))]
-        self.pieces = {sp.id_to_piece(i): (i, -sharpness * log(1 - min(0.0, sp.get_score(i)))) for i in ids}
+        # Every character weighs SCALE more. All ways to split a text share that factor, so it
+        # changes no probability; it keeps the products of long words near 1.
+        self.pieces = {(t := sp.id_to_piece(i)): ((i,), (1 - min(0.0, sp.get_score(i))) ** -sharpness * SCALE ** len(t)) for i in ids}
+        self.prefixes = {p[:i] for p in self.pieces for i in range(1, len(p))}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.pieces))
-        self.rare = -sharpness * log(sp.vocab_size())
+        self.rare = sp.vocab_size() ** -sharpness
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("pieces that run across words are not supported")
         self.max_words = max_words
@@ -51,23 +57,29 @@ class Segmenter:
     def lattice(self, word: str) -> list:
         """For each place in a word: cumulated probabilities of the pieces from there, and those pieces.
 
-        A piece is (next place, ids, log probability, log probability of any other piece). The
-        probabilities cover all that may follow, so picking piece by piece samples whole words.
+        A piece is (next place, ids, probability). The probabilities cover all that may follow, so
+        picking piece by piece samples whole words.
         """
-        n = len(word)
-        total = [-inf] * n + [0.0]
+        n, get, prefixes = len(word), self.pieces.get, self.prefixes
+        total = [0.0] * n + [1.0]
         nodes: list = [None] * n
         for i in range(n - 1, -1, -1):
-            found = [(j, (p[0],), p[1] + total[j]) for j in range(i + 1, min(n, i + self.longest) + 1) if (p := self.pieces.get(word[i:j]))]
-            if not found or found[0][0] > i + 1:
-                spelled = tuple(self.bytes[b] for b in word[i].encode("utf-8", "surrogatepass"))
-                found.insert(0, (i + 1, spelled, len(spelled) * self.rare + total[i + 1]))
-            top = max(f[2] for f in found)
-            total[i] = top + log(sum(exp(f[2] - top) for f in found))
-            shares = [exp(f[2] - total[i]) for f in found]
-            whole = sum(shares)
-            kids = [(j, ids, w - total[i], log(rest) if (rest := (whole - s) / whole) > 1e-15 and len(found) > 1 else -inf) for (j, ids, w), s in zip(found, shares)]
-            nodes[i] = (list(accumulate(shares))[:-1], kids)
+            found = []
+            for j in range(i + 1, n + 1):
+                text = word[i:j]
+                if piece := get(text):
+                    found.append((j, piece[0], piece[1] * total[j]))
+                elif j == i + 1:
+                    spelled = tuple(self.bytes[b] for b in text.encode("utf-8", "surrogatepass"))
+                    found.append((j, spelled, self.rare ** len(spelled) * SCALE * total[j]))
+                if text not in prefixes:
+                    break
+            whole = sum([f[2] for f in found])
+            kids = [(j, ids, w / whole) for j, ids, w in found] if len(found) > 1 else [(*found[0][:2], 1.0)]
+            nodes[i] = (list(accumulate([k[2] for k in kids[:-1]])), kids)
+            total[i] = whole
+            if not 1e-100 < whole < 1e100:
+                total[i:] = [t / whole for t in total[i:]]
         return nodes
 
     def sample(self, text: str, k: int, seed: int) -> list[tuple[list[int], float, float]]:
@@ -79,67 +91,66 @@ class Segmenter:
         """
         if not text:
             return [([], 0.0, 1.0)]
-        rng = random.Random(seed)
-        noise = np.random.default_rng(seed)
-        words = [self.word(w) for w in (SPACE + text.replace(" ", SPACE)).replace(SPACE, " " + SPACE)[1:].split(" ")]
-        # Spaces in a row may share a piece, so they stay with the word after them.
-        heap = [(-float(noise.gumbel()), 0, [], 0, 0, frozenset())]
+        draw, noise = random.Random(seed).random, np.random.default_rng(seed)
+        # A run of spaces stays with the word after it, as both may share a piece.
+        words = [self.words.get(w) or self.learn(w) for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
+        heap = [(-float(noise.gumbel()), 0, [], [], 0, 0, frozenset())]
         found, ties = [], 0
         while heap and len(found) < k:
-            value, _, path, word, place, barred = heappop(heap)
-            path, first = list(path), len(path)
-            spots = self.walk(words, word, place, barred, path, rng)
-            logs = np.array([kid[2] for kid in path])
+            value, _, path, starts, word, place, barred = heappop(heap)
+            first = len(path)
+            extend(path, starts, words, word, place, barred, draw)
+            share = np.array([kid[2] for kid in path])
+            logs = np.log(share)
             found.append((path, float(logs.sum())))
-            before = np.concatenate([[0.0], np.cumsum(logs)[:-1]])[first:]
-            rest = np.array([kid[3] for kid in path[first:]])
-            if len(rest) and barred:
-                kids = words[word][place][1]
-                left = 1 - sum(exp(kids[i][2]) for i in barred | {spots[0][2]})
-                rest[0] = log(left) if left > 1e-12 and len(kids) > len(barred) + 1 else -inf
-            mass = before + rest
-            open_ = np.nonzero(mass > -inf)[0]
-            values = -np.logaddexp(value, -(mass[open_] + noise.gumbel(size=len(open_))))
-            wanted = k + 1 - len(found)
-            for i in np.argsort(-values)[:wanted]:
-                at = int(open_[i])
-                w, p, chosen = spots[at]
+            # What is left of this set, by the first piece that differs from this path.
+            others = 1 - share[first:]
+            if barred:
+                others[0] = sum(kid[2] for i, kid in enumerate(words[word][place][1]) if i not in barred and kid is not path[first])
+            left = np.nonzero(others > 0)[0]
+            mass = (np.cumsum(logs) - logs)[first:][left] + np.log(others[left])
+            values = -np.logaddexp(value, -(mass + noise.gumbel(size=len(left))))
+            for i in np.argsort(-values)[: k + 1 - len(found)]:
+                at = first + int(left[i])
+                w = bisect(starts, at) - 1
+                p = path[at - 1][0] if at > starts[w] else 0
+                chosen = next(c for c, kid in enumerate(words[w][p][1]) if kid is path[at])
                 ties += 1
-                heappush(heap, (-float(values[i]), ties, path[: first + at], w, p, (barred if at == 0 else frozenset()) | {chosen}))
+                heappush(heap, (-float(values[i]), ties, path[:at], starts[: w + 1], w, p, (barred if at == first else frozenset()) | {chosen}))
         limit = -heap[0][0] if heap else -inf
         return [([i for kid in path for i in kid[1]], p, -expm1(-exp(min(700.0, p - limit)))) for path, p in found]
 
-    def word(self, word: str) -> list:
-        nodes = self.words.get(word)
-        if nodes is None:
-            nodes = self.lattice(word)
-            if len(word) <= 40:
-                if len(self.words) >= self.max_words:
-                    self.words.clear()
-                self.words[word] = nodes
+    def learn(self, word: str) -> list:
+        nodes = self.lattice(word)
+        if len(word) <= 40:
+            if len(self.words) >= self.max_words:
+                self.words.clear()
+            self.words[word] = nodes
         return nodes
 
-    @staticmethod
-    def walk(words: list, word: int, place: int, barred: frozenset, path: list, rng: random.Random) -> list[tuple[int, int, int]]:
-        """Extend ``path`` to the end of the text by random pieces; the first is none of ``barred``."""
-        spots, draw = [], rng.random
-        if barred:
-            kids = words[word][place][1]
-            free = [i for i in range(len(kids)) if i not in barred]
-            i = rng.choices(free, [exp(kids[i][2]) for i in free])[0]
-            spots.append((word, place, i))
-            path.append(kids[i])
-            place = kids[i][0]
-        for w in range(word, len(words)):
-            nodes = words[w]
-            while place < len(nodes):
-                shares, kids = nodes[place]
-                i = bisect(shares, draw()) if shares else 0
-                spots.append((w, place, i))
-                path.append(kids[i])
-                place = kids[i][0]
-            place = 0
-        return spots
+
+def extend(path: list, starts: list[int], words: list, word: int, place: int, barred: frozenset, draw: Callable[[], float]) -> None:
+    """Add random pieces to ``path`` up to the end of the text, the first being none of ``barred``.
+
+    ``starts`` gets the length of the path at the start of each word.
+    """
+    if barred:
+        kids = words[word][place][1]
+        free = [kid for i, kid in enumerate(kids) if i not in barred]
+        sums = list(accumulate(kid[2] for kid in free))
+        path.append(free[min(bisect(sums, draw() * sums[-1]), len(free) - 1)])
+        place = path[-1][0]
+    for w in range(word, len(words)):
+        if w == len(starts):
+            starts.append(len(path))
+        nodes = words[w]
+        end = len(nodes)
+        while place < end:
+            shares, kids = nodes[place]
+            kid = kids[bisect(shares, draw())] if shares else kids[0]
+            path.append(kid)
+            place = kid[0]
+        place = 0
 
 
 def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,8 +181,6 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0, i
 
 def decode_segmentations(rows: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
     """``rows`` with the ``decoded`` text of their piece ids; null ids give a null text."""
-    from pyspark.sql import functions as F
-
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
