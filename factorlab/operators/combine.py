@@ -132,14 +132,17 @@ def merge_factors(
 ) -> DataFrame:
     """Replace each group of factors by the equal-weight mean of its members.
 
-    ``groups`` maps a new name to its members (default ``{"vol": ["avol", "vvol"]}``). With
+    ``groups`` maps a new name to its members (default ``{"vol": ["avol", "vvol"]}``); an empty one
+    leaves the panel as it is. With
     ``standardize`` members are per-date z-scores first, so equal weights mean equal influence;
     the mean is NULL if any member is. Members are dropped; every other column is copied
     unchanged and no row is added or dropped. The merged column takes the place of the first
     member, unless ``keep_order`` gives the output columns.
     """
-    groups = dict(groups or {"vol": ["avol", "vvol"]})
+    groups = {"vol": ["avol", "vvol"]} if groups is None else dict(groups)
     members = [m for ms in groups.values() for m in ms]
+    if not members:
+        return panel.select(*(keep_order or panel.columns))
     staged = panel
     if standardize:
         staged = staged.withColumns(zscore_exprs(members, prefix="_z_"))
@@ -164,7 +167,7 @@ def merge_factors(
 
 def merged_correlation(panel: DataFrame, groups: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The pooled correlation matrix after merging ``groups`` (default AVol and VVol into Vol)."""
-    groups = dict(groups or {"vol": ["avol", "vvol"]})
+    groups = {"vol": ["avol", "vvol"]} if groups is None else dict(groups)
     merged = merge_factors(panel.select("symbol", "trade_date", *FACTORS), groups)
     factors = [c for c in merged.columns if c not in ("symbol", "trade_date")]
     return factor_correlation(merged, factors)

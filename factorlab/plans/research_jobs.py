@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS, MERGED_FACTORS
+from factorlab.functions.joins import bounded_broadcast
 from factorlab.operators import combine, evaluation, portfolio, reference, research
 from factorlab.operators.cleaning import clean_bars
 from factorlab.operators.quality import open_day_numbers
@@ -128,10 +129,10 @@ def history_bars(day_spans=(20.0, 40.0, 10.0)) -> int:
 def refresh_day(spark: SparkSession, tables_dir: str, day, store: str, gap_factor: int = 2) -> DataFrame:
     """Compute the panel rows of ``day`` from stored history and write them into ``store``.
 
-    Only messages for the last ``gap_factor * history_bars()`` open days up to ``day`` are read
-    (the date filter reaches the Parquet scan), which covers funds missing up to half their
-    days. EWMA weights older than that are below double precision, so the values equal a full
-    rebuild. The day's partition of ``store`` is overwritten, so a rerun replaces its rows.
+    The windows need the last ``history_bars()`` bars of each fund; EWMA weights older than that
+    are below double precision, so the values equal a full rebuild. Messages for the last
+    ``gap_factor`` times as many open days are read first (the date filter reaches the Parquet
+    scan). Older ones are read only for funds that have a bar on ``day`` but too few since then. The day's partition of ``store`` is overwritten, so a rerun replaces its rows.
     """
     d = F.lit(day).cast("date")
     calendar = read_trade_calendar(spark, tables_dir)
@@ -141,7 +142,11 @@ def refresh_day(spark: SparkSession, tables_dir: str, day, store: str, gap_facto
     first = start.agg(F.max("cal_date")).first()[0]
     feed = read_bar_feed(spark, tables_dir).where(F.col("trade_date") <= d)
     if first is not None:
-        feed = feed.where(F.col("trade_date") >= F.lit(first))
+        recent = feed.where(F.col("trade_date") >= F.lit(first))
+        known = clean_bars(recent, calendar).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.max("trade_date").alias("last"))
+        sparse = known.where((F.col("last") == d) & (F.col("n") < history_bars())).select(F.col("symbol").alias("_sparse"))
+        older = feed.where(F.col("trade_date") < F.lit(first)).join(bounded_broadcast(sparse), F.trim("symbol") == F.col("_sparse"), "left_semi")
+        feed = recent.unionByName(older)
     bars = clean_bars(feed, calendar)
     shares = read_share_changes(spark, tables_dir).where(F.col("effective_date") <= d)
     panel = reference.shares_as_of(bars, shares)
