@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
 
     ``links`` has two long columns, ``a`` and ``b``; direction, repeats, self-links and rows with a
-    null do not matter. Returns ``id`` and ``component``, one row for each id that is linked with
-    another; an empty table gives none.
+    null do not matter. Returns ``id`` and ``component``, one row for each id that reaches a smaller
+    one; an empty table gives none.
 
     Each pass points every id at the smallest id among its neighbours, first from the larger side
     and then from the smaller one, so long chains shrink by a constant factor each time and the
