@@ -52,10 +52,11 @@ def bar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def redeliveries(feed: DataFrame) -> DataFrame:
     """Feed messages seen more than once: ``feed_seq, copies, identical``.
 
-    Copies are identical when the smallest and largest whole row agree; struct comparison treats
-    NaN as equal to NaN and a NULL field as equal to a NULL field.
+    Copies are identical when the smallest and largest hash of a whole row agree, so only hashes
+    are shuffled, never the long notes. NULLs leave a hash unchanged, so each field's absence is
+    hashed as well; NaN equals NaN.
     """
-    row = F.struct(*[F.col(c) for c in feed.columns])
+    row = F.xxhash64(*feed.columns, *[F.col(c).isNull() for c in feed.columns])
     g = feed.groupBy("feed_seq").agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     return g.where(F.col("copies") >= 2).select("feed_seq", "copies", (F.col("_lo") == F.col("_hi")).alias("identical"))
 
