@@ -114,17 +114,20 @@ def rolling_ic(daily: DataFrame, window: int = 252) -> DataFrame:
     return valid.select("factor", "trade_date", F.when(full, F.avg("ic").over(w)).alias("rolling_ic"))
 
 
-def ic_decay(panel: DataFrame, horizons: Sequence[int], factors: Sequence[str] = FACTORS, min_symbols: int = MIN_SYMBOLS) -> DataFrame:
+def ic_decay(
+    panel: DataFrame, horizons: Sequence[int], factors: Sequence[str] = FACTORS, min_symbols: int = MIN_SYMBOLS, by: Sequence[str] = ()
+) -> DataFrame:
     """Mean daily Pearson IC of each factor against ``fwd_<h>`` forward returns for each horizon.
 
     ``panel`` carries one ``fwd_<h>`` column per horizon. Every bar is unpivoted to one row per
     (factor, horizon) and all correlations come from one aggregation keyed by them and the date.
+    Columns in ``by`` split the funds into groups with an IC of their own.
     """
     structs = [
         F.struct(F.lit(f).alias("factor"), F.lit(h).alias("horizon"), F.col(f).alias("value"), F.col(f"fwd_{h}").alias("ret"))
         for h in horizons
         for f in factors
     ]
-    long = panel.select("trade_date", F.inline(F.array(*structs)))
-    daily = signal_ic(long, ["factor", "horizon"], min_symbols=min_symbols)
-    return daily.groupBy("factor", "horizon").agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))
+    long = panel.select("trade_date", *by, F.inline(F.array(*structs)))
+    daily = signal_ic(long, ["factor", "horizon", *by], min_symbols=min_symbols)
+    return daily.groupBy("factor", "horizon", *by).agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))

@@ -119,6 +119,23 @@ def leg_turnover(legs: DataFrame) -> DataFrame:
     )
 
 
+def cost_adjusted_sharpe(legs: DataFrame, cost: float = 0.001, periods_per_year: float = PERIODS_PER_YEAR) -> DataFrame:
+    """Sharpe ratio of each factor before and after paying ``cost`` per unit of leg turnover.
+
+    On a factor's first date the whole portfolio is bought, a turnover of 1. A date without a
+    return is left out with its cost, but the next date's turnover is still measured against it.
+    """
+    turnover = F.coalesce("turnover", F.lit(1.0))
+    net = long_short_returns(legs).join(leg_turnover(legs), ["factor", "trade_date"], "left").withColumn(
+        "net_return", F.col("ls_return") - F.lit(cost) * turnover
+    )
+    return net.groupBy("factor").agg(
+        sharpe_expr("ls_return", periods_per_year).alias("gross_sharpe"),
+        sharpe_expr("net_return", periods_per_year).alias("net_sharpe"),
+        F.count("ls_return").alias("n_dates"),
+    )
+
+
 def cumulative_long_short(returns: DataFrame) -> DataFrame:
     """Compounded wealth and drawdown (against the running peak, starting value 1) per factor."""
     valid = returns.where(F.col("ls_return").isNotNull())

@@ -178,7 +178,7 @@ def cross_sectional_regression(features: DataFrame, factors: Sequence[str] = MER
 
     Each date's normal equations come from one aggregation of cross products; dates with fewer
     than ``min_symbols`` complete rows or a rank-deficient design are skipped. Output per term:
-    mean daily coefficient, its t-statistic and the number of fitted dates.
+    mean daily coefficient, its t-statistic and the number of fitted dates, which may be 0.
     """
     k = len(factors)
     xs = [F.lit(1.0)] + [F.col(f"z_{f}") for f in factors]
@@ -210,7 +210,8 @@ def cross_sectional_regression(features: DataFrame, factors: Sequence[str] = MER
     daily = sums.mapInPandas(solve, "trade_date date, term string, coef double")
     g = daily.groupBy("term").agg(F.avg("coef").alias("coef"), F.stddev_samp("coef").alias("_sd"), F.count("coef").alias("n_dates"))
     t_stat = F.try_divide(F.col("coef"), F.col("_sd") / F.sqrt(F.col("n_dates")))
-    return g.select("term", "coef", t_stat.alias("t_stat"), "n_dates")
+    names = features.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+    return names.join(g, "term", "left").select("term", "coef", t_stat.alias("t_stat"), F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates"))
 
 
 def train_cutoff(complete: DataFrame, train_share: float = 0.7):

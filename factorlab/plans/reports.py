@@ -202,6 +202,11 @@ def leg_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.leg_turnover(portfolio.assign_legs(_merged(spark, tables_dir)))
 
 
+def cost_adjusted_sharpe_job(spark: SparkSession, tables_dir: str, cost: float = 0.001) -> DataFrame:
+    """Long-short Sharpe ratio of each factor before and after trading costs."""
+    return portfolio.cost_adjusted_sharpe(portfolio.assign_legs(_merged(spark, tables_dir)), cost)
+
+
 def cumulative_long_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compounded wealth curve and drawdown of each factor's long-short portfolio."""
     return portfolio.cumulative_long_short(_returns(spark, tables_dir))

@@ -1,5 +1,5 @@
 """Research jobs: sweeps, industry and universe views, regressions, learned weights, bootstrap
-intervals and factor stability, plus the daily incremental refresh of the factor panel."""
+intervals and factor stability."""
 
 from __future__ import annotations
 
@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS, MERGED_FACTORS
-from factorlab.functions.joins import bounded_broadcast
 from factorlab.operators import combine, evaluation, portfolio, reference, research
-from factorlab.operators.cleaning import clean_bars
-from factorlab.operators.quality import open_day_numbers
-from factorlab.operators.timeseries import ewma_block_length
+from factorlab.operators.timeseries import forward_return_expr
 from factorlab.plans.common import clean_bars_from, panel_from
-from factorlab.plans.storage import replace_partitions
-from factorlab.session import fresh_dir
 from factorlab.sources.tables import (
-    read_bar_feed,
     read_industry_map,
-    read_share_changes,
     read_trade_calendar,
     read_universe_members,
 )
@@ -93,6 +86,20 @@ def industry_neutral_long_short_sharpe(spark: SparkSession, tables_dir: str) ->
     return _sharpe_rows(spark, research.industry_neutral_long_short(_merged_with_industry(spark, tables_dir)))
 
 
+def factor_decay_by_industry(spark: SparkSession, tables_dir: str, horizons=(1, 2, 5, 10, 20)) -> DataFrame:
+    """Mean IC of each factor among each industry's funds, at several forward horizons.
+
+    Shows in which industries a signal works and how fast it fades. Factors and returns use each
+    fund's full history; the industry is that of the factor's date, and bars without one are left out.
+    """
+    panel = panel_from(spark, tables_dir, keep=("close",))
+    panel = panel.withColumns({f"fwd_{h}": forward_return_expr(h) for h in horizons})
+    labelled = reference.attach_industry(panel, read_industry_map(spark, tables_dir)).where(F.col("industry").isNotNull())
+    return evaluation.ic_decay(labelled, horizons, by=["industry"]).select(
+        "factor", "industry", F.col("horizon").cast("int"), "mean_ic", "n_dates"
+    )
+
+
 def cross_sectional_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date OLS of the next-bar return on the six z-scored factors, averaged with t-statistics."""
     return research.cross_sectional_regression(research.standardized_features(_merged(spark, tables_dir)))
@@ -112,58 +119,3 @@ def sharpe_confidence_interval(spark: SparkSession, tables_dir: str, replicates:
 def factor_rank_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank stability of each factor from one open day to the next."""
     return research.factor_rank_autocorrelation(panel_from(spark, tables_dir), read_trade_calendar(spark, tables_dir))
-
-
-# --- daily incremental refresh --------------------------------------------------------------
-
-REFRESH_COLUMNS = ["symbol", "trade_date", *FACTORS]
-# Longest finite window of the panel (Mom_term's 40-bar lag plus the current bar).
-LONGEST_WINDOW = 41
-
-
-def history_bars(day_spans=(20.0, 40.0, 10.0)) -> int:
-    """Bars of history the panel needs for one day: the EWMA memory plus the longest window."""
-    return ewma_block_length(day_spans) + LONGEST_WINDOW + 20
-
-
-def refresh_day(spark: SparkSession, tables_dir: str, day, store: str, gap_factor: int = 2) -> DataFrame:
-    """Compute the panel rows of ``day`` from stored history and write them into ``store``.
-
-    The windows need the last ``history_bars()`` bars of each fund; EWMA weights older than that
-    are below double precision, so the values equal a full rebuild. Messages for the last
-    ``gap_factor`` times as many open days are read first (the date filter reaches the Parquet
-    scan). Older ones are read only for funds that have a bar on ``day`` but too few since then. The day's partition of ``store`` is overwritten, so a rerun replaces its rows.
-    """
-    d = F.lit(day).cast("date")
-    calendar = read_trade_calendar(spark, tables_dir)
-    numbers = open_day_numbers(calendar)
-    lookback = gap_factor * history_bars()
-    start = numbers.where(F.col("day_no") <= numbers.where(F.col("cal_date") <= d).agg(F.max("day_no")).first()[0] - lookback)
-    first = start.agg(F.max("cal_date")).first()[0]
-    feed = read_bar_feed(spark, tables_dir).where(F.col("trade_date") <= d)
-    if first is not None:
-        recent = feed.where(F.col("trade_date") >= F.lit(first))
-        known = clean_bars(recent, calendar).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.max("trade_date").alias("last"))
-        sparse = known.where((F.col("last") == d) & (F.col("n") < history_bars())).select(F.col("symbol").alias("_sparse"))
-        older = feed.where(F.col("trade_date") < F.lit(first)).join(bounded_broadcast(sparse), F.trim("symbol") == F.col("_sparse"), "left_semi")
-        feed = recent.unionByName(older)
-    bars = clean_bars(feed, calendar)
-    shares = read_share_changes(spark, tables_dir).where(F.col("effective_date") <= d)
-    panel = reference.shares_as_of(bars, shares)
-    from factorlab.operators.factors import factor_panel
-
-    rows = factor_panel(panel).where(F.col("trade_date") == d).select(*REFRESH_COLUMNS)
-    replace_partitions(spark, store, rows.withColumn("day", F.col("trade_date")), "day")
-    return spark.read.parquet(store).where(F.col("day") == d).select(*REFRESH_COLUMNS)
-
-
-def latest_bar_day(spark: SparkSession, tables_dir: str):
-    """The latest trade date with a clean bar."""
-    return clean_bars_from(spark, tables_dir).agg(F.max("trade_date")).first()[0]
-
-
-def daily_factor_refresh(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    """Refresh the factor panel for ``day`` (default: the latest day with a clean bar)."""
-    day = day or latest_bar_day(spark, tables_dir)
-    store = fresh_dir(spark, "daily-panel")
-    return refresh_day(spark, tables_dir, day, store)

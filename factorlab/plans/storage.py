@@ -4,19 +4,18 @@ Tables are partitioned by year of ``trade_date``: a year of daily bars for every
 few hundred megabytes, so a partition is large enough to keep files few and small enough to
 rewrite. An upsert rewrites only the years a batch touches: it merges the stored rows of those
 years with the batch, stages the result, then swaps the years in with dynamic partition
-overwrite. Re-running a batch rewrites the same
-content, so a replay after a failure or restart is harmless.
+overwrite; a swap that was interrupted is completed by the next upsert. Re-running a batch
+rewrites the same content, so a replay after a failure or restart is harmless.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorlab.session import fresh_dir
-
 PARTITION = "year"
 
 
@@ -39,7 +38,10 @@ def write_keyed(df: DataFrame, path: str, key: Sequence[str], by_year: bool = Tr
     """Write ``df`` as Parquet, failing if a key repeats; partitioned by year when asked."""
     checked = guard_unique(df, key)
     if by_year:
-        checked.transform(with_year).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        finish_swaps(df.sparkSession, path)
+        # Rebalancing keeps a year's rows together, so files per year do not grow with the tasks.
+        rows = checked.transform(with_year).hint("rebalance", F.col(PARTITION))
+        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
     else:
         checked.write.mode("overwrite").parquet(path)
 
@@ -69,6 +71,7 @@ def upsert_latest(
     years = [r[0] for r in batch.select(PARTITION).distinct().collect()]
     if not years:
         return
+    finish_swaps(spark, path)
     try:
         stored = spark.read.parquet(path).where(F.col(PARTITION).isin(years)).select(*columns, PARTITION)
         has_table = True
@@ -80,17 +83,43 @@ def upsert_latest(
     payload = F.struct(*[F.col(c) for c in columns if c not in key])
     merged = both.groupBy(*key, PARTITION).agg(F.max_by(payload, F.struct(*order)).alias("_row"))
     merged = merged.select(*key, PARTITION, "_row.*").select(*columns, PARTITION)
-    staging = fresh_dir(spark, "upsert-staging")
-    guard_unique(merged, key).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``rows``, leaving the others as they are."""
+    swap_partitions(spark, path, guard_unique(merged, key), PARTITION)
+
+
+def swap_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> None:
+    """Overwrite only the partitions present in ``rows``, which may be read from ``path`` itself.
+
+    The rows are first written to a new folder under ``<path>.swaps`` and copied from there, so
+    that a run which dies while partitions are being replaced loses nothing: ``finish_swaps``
+    completes its work. The folder is deleted after the copy. One writer at a time.
+    """
+    staging = f"{path}.swaps/{uuid.uuid4().hex}"
+    rows.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staging)
+    _copy_partitions(spark, staging, path, partition_col)
+    fs, folder = _hadoop_path(spark, staging)
+    fs.delete(folder, True)
+
+
+def finish_swaps(spark: SparkSession, path: str, partition_col: str = PARTITION) -> None:
+    """Complete the swap of a run that died after staging its rows; call before reading to rewrite.
+
+    Its folder stays, marked as done, since only the run that made a folder deletes it.
+    """
+    fs, parent = _hadoop_path(spark, f"{path}.swaps")
+    for status in fs.listStatus(parent) if fs.exists(parent) else []:
+        staging = status.getPath().toString()
+        _, done = _hadoop_path(spark, f"{staging}/_SWAPPED")
+        if fs.exists(_hadoop_path(spark, f"{staging}/_SUCCESS")[1]) and not fs.exists(done):
+            _copy_partitions(spark, staging, path, partition_col)
+            fs.create(done).close()
+
+
+def _copy_partitions(spark: SparkSession, source: str, path: str, partition_col: str) -> None:
+    rows = spark.read.parquet(source).hint("rebalance", F.col(partition_col))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as its API takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found

@@ -1,7 +1,7 @@
 """Jobs under test, with the key columns that identify a result row."""
 
 from factorlab.plans import factor_jobs as fj
-from factorlab.plans import ingest, quality_jobs as qj, reports as rp, research_jobs as rj
+from factorlab.plans import ingest, panel_upkeep, quality_jobs as qj, reports as rp, research_jobs as rj
 
 SB = ["symbol", "trade_date"]
 FD = ["factor", "trade_date"]
@@ -68,7 +68,10 @@ JOBS = {
     "restrict_to_universe": (qj.restrict_to_universe, SB),
     "attach_industry": (qj.attach_industry, SB),
     "factor_coverage": (qj.factor_coverage, ["factor", "year"]),
-    "daily_factor_refresh": (rj.daily_factor_refresh, SB),
+    "daily_factor_refresh": (panel_upkeep.daily_factor_refresh, SB),
+    "append_days_to_panel": (panel_upkeep.append_days_to_panel, SB),
+    "cost_adjusted_sharpe": (rp.cost_adjusted_sharpe_job, F),
+    "factor_decay_by_industry": (rj.factor_decay_by_industry, ["factor", "industry", "horizon"]),
     "momentum_window_sweep": (rj.momentum_window_sweep, ["family", "window"]),
     "industry_factor_means": (rj.industry_factor_means, ["industry", "trade_date"]),
     "industry_neutral_ic": (rj.industry_neutral_ic, F),
