@@ -4,6 +4,7 @@ from factorlab.sources.bars import STUDY_UNIVERSE, keep_funds, load_bars, load_u
 from factorlab.sources.tables import (
     BAR_FEED_SCHEMA,
     read_bar_feed,
+    read_fund_actions,
     read_funds,
     read_industry_map,
     read_share_changes,
@@ -19,6 +20,7 @@ __all__ = [
     "load_bars",
     "load_universe",
     "read_bar_feed",
+    "read_fund_actions",
     "read_funds",
     "read_industry_map",
     "read_share_changes",

@@ -74,6 +74,18 @@ TRADE_CALENDAR_SCHEMA = T.StructType(
     ]
 )
 
+FUND_ACTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("action_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("unit_ratio", T.DoubleType()),
+        T.StructField("cash_per_unit", T.DoubleType()),
+        T.StructField("announced_at", T.TimestampType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where table ``name`` lives under ``tables_dir``."""
@@ -107,6 +119,11 @@ def read_share_changes(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     return _read(spark, tables_dir, "share_changes", SHARE_CHANGES_SCHEMA, fmt)
 
 
+def read_fund_actions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Unit splits and cash distributions as announced, later announcements included."""
+    return _read(spark, tables_dir, "fund_actions", FUND_ACTIONS_SCHEMA, fmt)
+
+
 def read_universe_members(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Membership intervals of the research universes."""
     return _read(spark, tables_dir, "universe_members", UNIVERSE_MEMBERS_SCHEMA, fmt)

@@ -1,7 +1,7 @@
 """Jobs under test, with the key columns that identify a result row."""
 
 from factorlab.plans import factor_jobs as fj
-from factorlab.plans import ingest, panel_upkeep, quality_jobs as qj, reports as rp, research_jobs as rj
+from factorlab.plans import ingest, market_jobs, panel_upkeep, quality_jobs as qj, reports as rp, research_jobs as rj
 
 SB = ["symbol", "trade_date"]
 FD = ["factor", "trade_date"]
@@ -69,6 +69,9 @@ JOBS = {
     "attach_industry": (qj.attach_industry, SB),
     "factor_coverage": (qj.factor_coverage, ["factor", "year"]),
     "daily_factor_refresh": (panel_upkeep.daily_factor_refresh, SB),
+    "build_adjusted_bars": (market_jobs.build_adjusted_bars, SB),
+    "build_industry_index": (market_jobs.build_industry_index, ["industry", "trade_date"]),
+    "build_sector_universe": (market_jobs.build_sector_universe, ["industry", "added_on"]),
     "append_days_to_panel": (panel_upkeep.append_days_to_panel, SB),
     "cost_adjusted_sharpe": (rp.cost_adjusted_sharpe_job, F),
     "factor_decay_by_industry": (rj.factor_decay_by_industry, ["factor", "industry", "horizon"]),

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-PROJECT_TABLES = ("bar_feed", "funds", "industry_map", "share_changes", "universe_members", "trade_calendar")
+PROJECT_TABLES = ("bar_feed", "funds", "industry_map", "share_changes", "universe_members", "trade_calendar", "fund_actions")
 
 
 def data_dir(scale: str) -> str:
