@@ -184,3 +184,10 @@ def test_name_collisions_normalise_compatibility_forms(spark):
     )
     rows = quality.name_collisions(funds).collect()
     assert [(r["fund_name"], r["n_funds"], r["symbols"]) for r in rows] == [("ABC基金", 2, ["1", "2"])]
+
+
+def test_regression_without_a_fitted_date_keeps_its_terms(spark):
+    columns = ", ".join(f"z_{f} double" for f in MERGED_FACTORS)
+    none = spark.createDataFrame([], f"symbol string, trade_date date, fwd_return double, {columns}")
+    rows = research.cross_sectional_regression(none).collect()
+    assert {(r.term, r.coef, r.t_stat, r.n_dates) for r in rows} == {(t, None, None, 0) for t in ["intercept", *MERGED_FACTORS]}
