@@ -73,6 +73,8 @@ JOBS = {
     "build_industry_index": (market_jobs.build_industry_index, ["industry", "trade_date"]),
     "build_sector_universe": (market_jobs.build_sector_universe, ["industry", "added_on"]),
     "append_days_to_panel": (panel_upkeep.append_days_to_panel, SB),
+    "point_in_time_factor_panel": (panel_upkeep.point_in_time_factor_panel, SB),
+    "industry_rotation_backtest": (market_jobs.industry_rotation_backtest, ["trade_date", "industry"]),
     "cost_adjusted_sharpe": (rp.cost_adjusted_sharpe_job, F),
     "factor_decay_by_industry": (rj.factor_decay_by_industry, ["factor", "industry", "horizon"]),
     "momentum_window_sweep": (rj.momentum_window_sweep, ["family", "window"]),
