@@ -2,8 +2,9 @@
 
 Vectors that point the same way lie close to each other on every random line. So each vector is
 projected onto many lines. Those that fall on the same side of the middle on all lines of a set
-are compared: on how many further lines does one lie in the window centred on the other? Only
-pairs that reach a count which true pairs almost never miss are checked by their exact cosine.
+are compared: they are sorted along further lines, and for each pair it is counted on how many of
+them one lies in the window centred on the other. Only pairs that reach a count which true pairs
+almost never miss are checked by their exact cosine.
 
 Both steps are calibrated to a recall at the cosine limit itself; closer pairs are found more
 surely still. The lines per set grow with the table, so the groups stay small.
@@ -87,6 +88,22 @@ def side_keys(classes: DataFrame, lines: int, sets: int) -> DataFrame:
     return classes.mapInArrow(run, "id long, copies long, vector binary, keys array<long>")
 
 
+def windows(at: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's place in the sorted order of every line, and the window of places centred on it.
+
+    ``at`` has one line per row. A window is given by its first place and its width; it holds all
+    places whose projections are within ``reach``.
+    """
+    kind = np.uint16 if at.shape[1] < 1 << 16 else np.uint32
+    order = np.argsort(at, axis=1)
+    rank = np.empty(at.shape, kind)
+    np.put_along_axis(rank, order, np.arange(at.shape[1], dtype=kind)[None], axis=1)
+    placed = np.take_along_axis(at, order, axis=1)
+    first = np.stack([np.searchsorted(p, a - reach, "left") for p, a in zip(placed, at)])
+    end = np.stack([np.searchsorted(p, a + reach, "right") for p, a in zip(placed, at)])
+    return rank, first.astype(kind), (end - first).astype(kind)
+
+
 def linked(group: pa.Table, cosine: float, least: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of rows in a group that are linked and first meet in this group's set of lines."""
     this_set, _, p, q = (group.column(i)[0].as_py() for i in range(4))
@@ -98,13 +115,13 @@ def linked(group: pa.Table, cosine: float, least: int) -> tuple[np.ndarray, np.n
     for size in set(sizes.tolist()):
         rows = np.nonzero(sizes == size)[0]
         x = unit(np.frombuffer(b"".join(packed[i] for i in rows)).reshape(len(rows), -1))
-        at = (x @ directions(x.shape[1], LINES)).astype(np.float32)
-        window = np.float32(WIDTH * sqrt(2 - 2 * cosine))
+        rank, first, width = windows((x @ directions(x.shape[1], LINES)).T, WIDTH * sqrt(2 - 2 * cosine))
         for i in range(0, len(rows), TILE):
             for j in range(i, len(rows), TILE):
-                hits = np.zeros((len(at[i : i + TILE]), len(at[j : j + TILE])), np.uint8)
+                hits = np.zeros((len(rows[i : i + TILE]), len(rows[j : j + TILE])), np.uint8)
                 for line in range(LINES):
-                    hits += np.abs(at[i : i + TILE, line, None] - at[None, j : j + TILE, line]) <= window
+                    # Unsigned, so a place before the window's first one wraps round to a large number.
+                    hits += rank[line, None, j : j + TILE] - first[line, i : i + TILE, None] < width[line, i : i + TILE, None]
                 a, b = np.nonzero(hits >= least)
                 a, b = a + i, b + j
                 near = (a < b) & ((p == q) | (part[rows[a]] != part[rows[b]]))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from factorlab.llm.vectors import near_vectors
+from factorlab.llm.vectors import near_vectors, windows
 
 
 def test_links_equal_brute_force(spark):
@@ -24,3 +24,10 @@ def test_links_equal_brute_force(spark):
         assert all(found[i].component_id <= min([i, *np.nonzero(linked[i])[0]]) for i in range(len(x)))
         assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_windows_hold_exactly_the_rows_within_reach():
+    at = np.random.default_rng(4).integers(0, 9, (3, 40)).astype(float)  # with ties
+    rank, first, width = windows(at, 2.0)
+    inside = rank[:, None, :] - first[:, :, None] < width[:, :, None]
+    assert (inside == (np.abs(at[:, :, None] - at[:, None, :]) <= 2.0)).all()
