@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,16 @@ def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     return spark.read.parquet(path).select(*columns)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def upsert_latest(
     spark: SparkSession,
     path: str,
@@ -72,14 +83,8 @@ def upsert_latest(
     if not years:
         return
     finish_swaps(spark, path)
-    try:
-        stored = spark.read.parquet(path).where(F.col(PARTITION).isin(years)).select(*columns, PARTITION)
-        has_table = True
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        has_table = False
-    both = batch.unionByName(stored) if has_table else batch
+    stored = read_stored(spark, path)
+    both = batch if stored is None else batch.unionByName(stored.where(F.col(PARTITION).isin(years)).select(*columns, PARTITION))
     payload = F.struct(*[F.col(c) for c in columns if c not in key])
     merged = both.groupBy(*key, PARTITION).agg(F.max_by(payload, F.struct(*order)).alias("_row"))
     merged = merged.select(*key, PARTITION, "_row.*").select(*columns, PARTITION)

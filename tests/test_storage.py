@@ -9,7 +9,10 @@ import shutil
 
 import pytest
 
+from compare import data_dir
 from factorlab.plans import storage
+from factorlab.plans.ingest import merge_batch
+from factorlab.sources.tables import read_bar_feed, read_trade_calendar
 
 COLUMNS = ["symbol", "trade_date", "close", "feed_seq"]
 
@@ -55,3 +58,11 @@ def test_files_per_year_do_not_grow_with_the_tasks(spark, tmp_path):
     path = str(tmp_path / "bars")
     storage.write_keyed(bars(spark, *rows).repartition(16), path, ["symbol", "trade_date"])
     assert len(glob.glob(f"{path}/year=*/*.parquet")) == 3
+
+
+def test_replayed_batch_adds_nothing_to_the_quarantine(spark, tmp_path):
+    feed, calendar = (read(spark, data_dir("sf0.001")) for read in (read_bar_feed, read_trade_calendar))
+    for _ in range(2):
+        merge_batch(spark, str(tmp_path / "bars"), feed, calendar, str(tmp_path / "quarantine"))
+    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert 0 < held.count() == held.select("feed_seq").distinct().count()
