@@ -186,12 +186,30 @@ class Segmenter:
         steps = sorted((tree[p[:-1]] << CHAR_BITS | ord(p[-1]), n) for p, n in tree.items() if p)
         self.keys = np.array([s[0] for s in steps] + [1 << 62])
         self.next = np.array([s[1] for s in steps] + [0])
+        # The same steps as a table for the commonest characters, ASCII and the space mark.
+        self.column = np.zeros(1 << CHAR_BITS, np.uint8)
+        self.column[[*range(1, 128), ord(SPACE)]] = np.arange(1, 129)
+        self.common = np.zeros((len(tree), 129), np.int32)
+        before, char = self.keys[:-1] >> CHAR_BITS, self.keys[:-1] & (1 << CHAR_BITS) - 1
+        self.common[before, self.column[char]] = self.next[:-1]
+        self.common[:, 0] = 0
         self.piece = np.full(len(tree), -1)
         self.piece[[tree[p] for p in pieces]] = list(pieces.values())
         self.weight = -sharpness * np.log([1 - min(0.0, sp.get_score(i)) for i in range(sp.vocab_size())])
         self.rare = -sharpness * np.log(sp.vocab_size())
         self.bytes = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
+    def step(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """Where each beginning of a piece leads with one more character; 0 if no piece goes on so."""
+        column = self.column[char]
+        after = self.common[state, column].astype(np.int64)
+        rare = np.nonzero(column == 0)[0]
+        if len(rare):
+            key = state[rare] << CHAR_BITS | char[rare]
+            slot = np.searchsorted(self.keys, key)
+            after[rare] = np.where(self.keys[slot] == key, self.next[slot], 0)
+        return after
+
     def edges(self, chars: np.ndarray, left: np.ndarray, order: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
         """Source, target, length, unit and log weight of every piece that fits into the words.
 
@@ -200,10 +218,8 @@ class Segmenter:
         end, found = len(chars), []
         at, state, length = order, np.zeros(end, np.int64), 0
         while len(at):
-            key = state << CHAR_BITS | chars[at + length]
-            slot = np.searchsorted(self.keys, key)
-            fits = self.keys[slot] == key
-            state = np.where(fits, self.next[slot], 0)
+            state = self.step(state, chars[at + length])
+            fits = state > 0
             unit = self.piece[state]
             length += 1
             if length == 1:
