@@ -8,7 +8,7 @@ segmentations that share a beginning, each with the largest noisy value in it, o
 and splits what is left of it by the first piece that differs.
 
 A block of texts is worked on at once. Each distinct word has its lattice built once a block, and
-numpy takes one step along all words at a time.
+numpy takes one step along all words at a time. Decoding looks up the bytes of all pieces at once.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -167,7 +168,7 @@ class Search:
 
 
 class Segmenter:
-    """Samples segmentations of whole texts with the pieces of a SentencePiece model.
+    """Samples segmentations of whole texts with the pieces of a SentencePiece model, and decodes them.
 
     A BPE model's scores are merge ranks, so a piece of rank r weighs 1 / (1 + r), as word
     frequencies do; ``sharpness`` is its exponent. Characters without a piece become their bytes.
@@ -198,6 +199,16 @@ class Segmenter:
         self.weight = -sharpness * np.log([1 - min(0.0, sp.get_score(i)) for i in range(sp.vocab_size())])
         self.rare = -sharpness * np.log(sp.vocab_size())
         self.bytes = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        # What each piece spells within a text, then what each spells at its start, without the extra space.
+        self.model, spelled = sp, [b""] * sp.vocab_size()
+        for piece, i in pieces.items():
+            spelled[i] = piece.replace(SPACE, " ").encode()
+        starts = [s.removeprefix(b" ") for s in spelled]
+        for b, i in enumerate(self.bytes.tolist()):
+            if sp.is_byte(i):
+                spelled[i] = starts[i] = bytes([b])
+        self.spelled = pa.array(spelled + starts, pa.binary())
+        self.plain = np.array([s != b"" for s in spelled])
 
     def step(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
         """Where each beginning of a piece leads with one more character; 0 if no piece goes on so."""
@@ -274,6 +285,27 @@ class Segmenter:
             last = i + 1
         return np.concatenate([*parts, units[last:]])
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of piece ids, as SentencePiece decodes it; null for a null list."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.plain) or not self.plain[ids].all()):
+            return self._decode_each(lists)
+        at = ids.astype(np.int64)
+        at[ends[:-1][np.diff(ends) > 0]] += len(self.plain)
+        spelled = self.spelled.take(pa.array(at))
+        offsets = np.frombuffer(spelled.buffers()[1], np.int32)[ends] if len(at) else np.zeros(len(ends), np.int32)
+        texts = pa.StringArray.from_buffers(len(lists), pa.py_buffer(offsets), spelled.buffers()[2] or pa.py_buffer(b""))
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # Bytes that are no text, which sampled ids never spell.
+            return self._decode_each(lists)
+        return pc.if_else(lists.is_valid(), texts, None) if lists.null_count else texts
+
+    def _decode_each(self, lists: pa.ListArray) -> pa.Array:
+        """The same for any ids, control pieces and broken characters included, but slower."""
+        return pa.array([None if i is None else self.model.decode(i) for i in lists.to_pylist()], pa.string())
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the spaces before it, and their number per text.
@@ -305,12 +337,13 @@ def blocks(batch: pa.RecordBatch, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.R
             yield batch.slice(a, b - a)
 
 
-def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Up to ``k`` segmentations of every whole text, one row each.
 
     Returns the id, ``rank`` from 1, the piece ``ids``, ``log_prob`` and ``inclusion``. The draw
     depends only on ``seed``, the id and the text, so retries and repeated rows give the same. A
-    null or empty text has one segmentation without pieces. Other columns are not read.
+    null or empty text has one segmentation without pieces. Other columns are not read. With
+    ``decoded``, each row also has the text that its ids decode to, without another pass over them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -325,22 +358,26 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0, i
                 ends = np.cumsum([0] + [len(i) for i in ids])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
                 columns = [pa.array(key, batch.column(0).type), pa.array(rank, pa.int32()), lists, pa.array(log_prob), pa.array(inclusion)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "rank", "ids", "log_prob", "inclusion"])
+                sampled = pa.RecordBatch.from_arrays(columns, ["id", "rank", "ids", "log_prob", "inclusion"])
+                yield sampled.append_column("decoded", segmenter.decode(lists)) if decoded else sampled
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, {SEGMENTATIONS}").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, {SEGMENTATIONS}" + ", decoded string" * decoded
+    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode_segmentations(rows: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
     """``rows`` with the ``decoded`` text of their piece ids; null ids give a null text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
+    rows = rows.drop("decoded")
+    at = rows.columns.index(ids_col)
 
-    @F.pandas_udf("string")
-    def decode(ids):
-        sp = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        return ids.map(lambda i: None if i is None else sp.decode(i.tolist()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _segmenter(shared.value)
+        for batch in batches:
+            yield batch.append_column("decoded", segmenter.decode(batch.column(at)))
 
-    return rows.withColumn("decoded", decode(ids_col))
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
 _SEGMENTERS: dict[int, Segmenter] = {}
@@ -355,6 +392,10 @@ def _segmenter(model: bytes) -> Segmenter:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, model_path: str | None = None, k: int = 2) -> DataFrame:
-    """Two different segmentations of each of the ``documents``, for training with varied pieces."""
+    """Two different segmentations of each of the ``documents``, for training with varied pieces.
+
+    ``decoded_sha256`` is a digest of the text that the ids decode to.
+    """
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
-        return sample_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), f.read(), k)
+        found = sample_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), f.read(), k, decoded=True)
+    return found.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
