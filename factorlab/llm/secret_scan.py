@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -27,10 +27,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# One assignment: a name, plain or quoted, then = or : or := or =>, then literals and names
-# joined by +. The value ends with the line at the latest.
+# A declared type such as str, String?, &'static str, Map<String, List<String>> or string | null.
+ARGUMENTS = r"[\[<](?:[^\[\]<>\n=]|[\[<][^\[\]<>\n=]{0,99}+[\]>]){0,99}+[\]>]"
+ONE_TYPE = rf"[A-Za-z_][\w.]{{0,99}}+(?:::\w{{1,99}}+){{0,9}}+(?:{ARGUMENTS})?(?:\[\])?[?!]?"
+TYPE = rf"(?:&(?:'\w{{1,99}}\x20)?(?:mut\x20)?)?{ONE_TYPE}(?:[\x20\t]*\|[\x20\t]*{ONE_TYPE}){{0,9}}"
+
+# One assignment: a name, plain or quoted, then = or : or := or =>, or a colon, a type and =, then
+# literals and names joined by +. The value ends with the line at the latest. An = right after a
+# word and not before a quote is no sign of a type, as it may end a literal in base 64.
 PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,99})["']?[\x20\t]*(?:=>|:=|=(?!=)|:(?![:/]))[\x20\t]*"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,99})["']?[\x20\t]*"""
+    rf"""(?:=>|:=|=(?!=)|[?!]?:[\x20\t]*(?P<type>{TYPE})(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["']))|:(?![:/]))[\x20\t]*"""
     r"""(?P<value>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$./+=~!@%^&*-]+)(?:[\x20\t]*\+[\x20\t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$.]+))*)""",
     re.A,
 )
@@ -39,6 +46,7 @@ PART = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"']+)""")
 # Words in names that call for a secret, and how strongly.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "signing": 0.6, "encryption": 0.6, "access": 0.4, "key": 0.5, "pass": 0.7}
 NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+STRONG = 0.9
 PLACEHOLDER = re.compile(r"example|changeme|change_me|placeholder|your[_-]|dummy|xxxx|\*\*\*|<[^>]*>|\$\{|\{\{|%\(", re.I)
 
 
@@ -47,9 +55,12 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in NAME_WORDS.findall(name)))
 
 
-def literal_score(literal: str) -> float:
-    """How much a literal looks like a secret, from 0 to 1: bits of entropy over its characters."""
-    if len(literal) < 8 or " " in literal or PLACEHOLDER.search(literal):
+def literal_score(literal: str, phrases: bool = False) -> float:
+    """How much a literal looks like a secret, from 0 to 1: bits of entropy over its characters.
+
+    One with spaces only counts with ``phrases``, as most are plain prose.
+    """
+    if len(literal) < 8 or (" " in literal and not phrases) or PLACEHOLDER.search(literal):
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -74,7 +85,8 @@ def assigned_literals(text: str) -> Iterator[tuple[float, int, int]]:
                 literals.append(part.span(part.lastindex))
         latest[pair["name"]] = len(pairs)
         pairs.append((used, literals))
-        scores.append(name_score(pair["name"]))
+        # In "config: db_password = ..." the name stands where a type would.
+        scores.append(max(name_score(pair["name"]), name_score(pair["type"] or "")))
     # A value only uses earlier pairs, so one pass from the end carries every score all the way.
     for (used, literals), score in zip(reversed(pairs), _from_the_end(scores)):
         for i in used:
@@ -92,7 +104,7 @@ def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[str, int, int]
 
     The three patterns are matched from the left without overlap, each on its own; matches that are
     too short are dropped. Literals whose name and shape together score at least ``threshold`` are
-    added where no pattern has found them.
+    added unless a pattern has found all of them. Those with spaces need a strongly sensitive name.
     """
     found = []
     pairs = "=" in text or ":" in text
@@ -105,8 +117,8 @@ def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[str, int, int]
         known = sorted(found, key=lambda f: f[1])
         starts, ends = [f[1] for f in known], list(accumulate((f[2] for f in known), max))
         for score, a, b in assigned_literals(text):
-            before = bisect_left(starts, b)
-            if score >= threshold and score * literal_score(text[a:b]) >= threshold and not (before and ends[before - 1] > a):
+            before = bisect_right(starts, a)
+            if score >= threshold and score * literal_score(text[a:b], score >= STRONG) >= threshold and not (before and ends[before - 1] >= b):
                 found.append(("literal", a, b))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
