@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n[ \t]{0,9}\n)(?=[^\n])"
 PARAGRAPH_END = r"(?<=\n)"
 SHORT = 250
+ROOT = 32
+MAX_INT = 2**31 - 1
 LEAF = r"(?:[^\s.!?]+[ \t]*){1,6}[.!?]*\s*|[.!?]+\s*|\s+"
 
 
@@ -36,24 +38,31 @@ def merkle_root(tree: Column) -> Column:
     return F.md5(F.array_join(F.transform(tree, lambda s: s["hash"]), ""))
 
 
-def leaves(text: Column) -> Column:
-    """Short hashes of the distinct phrases of a text, in order of appearance; of its words if it is short."""
-    text = F.coalesce(text, F.lit(""))
-    phrases = F.when(F.length(text) < SHORT, F.split(text, r"\s+")).otherwise(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)))
-    return F.array_distinct(F.transform(phrases, lambda p: F.substring(F.hex(F.xxhash64(F.rtrim(p))), -7, 7)))
+def leaves(parts: Column) -> Column:
+    """Short hashes of the distinct parts of a text, in order of appearance and parted by dots."""
+    return F.array_join(F.array_distinct(F.transform(parts, lambda p: F.substring(F.hex(F.xxhash64(F.rtrim(p))), -7, 7))), ".")
 
 
 def fingerprint(text: Column) -> Column:
-    """A text's root hash followed by its leaves, all in hex and parted by dots."""
-    return F.concat_ws(".", merkle_root(merkle_tree(text)), F.array_join(leaves(text), "."))
+    """A text's root hash followed by the leaves of its phrases, all in hex and parted by dots.
+
+    A short text has few phrases, so those of its words follow after a colon.
+    """
+    text = F.coalesce(text, F.lit(""))
+    phrases = leaves(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)))
+    words = F.when(F.length(text) < SHORT, F.concat(F.lit(":"), leaves(F.split(text, r"\s+")))).otherwise("")
+    return F.concat(merkle_root(merkle_tree(text)), F.lit("."), phrases, words)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are: 1 for equal roots, else the shared part of the larger's leaves."""
-    first, second = F.split(a, r"\."), F.split(b, r"\.")
-    larger = F.greatest(F.size(first), F.size(second)) - 1
-    shared = F.size(F.array_intersect(F.slice(first, 2, F.size(first)), F.slice(second, 2, F.size(second))))
-    return F.when(first[0] == second[0], 1.0).otherwise(F.coalesce(F.try_divide(shared, larger), F.lit(0.0)))
+    """How alike two fingerprints are: 1 for equal roots, else the shared part of the larger's leaves.
+
+    Words are compared if both texts are short, and phrases otherwise.
+    """
+    short = F.contains(a, F.lit(":")) & F.contains(b, F.lit(":"))
+    first, second = (F.split(F.when(short, F.substring_index(x, ":", -1)).otherwise(F.substring(F.substring_index(x, ":", 1), ROOT + 2, MAX_INT)), r"\.") for x in (a, b))
+    shared = F.size(F.array_intersect(first, second))
+    return F.when(F.substring(a, 1, ROOT) == F.substring(b, 1, ROOT), 1.0).otherwise(shared / F.greatest(F.size(first), F.size(second)))
 
 
 def edited_paragraphs(before: Column, after: Column) -> Column:

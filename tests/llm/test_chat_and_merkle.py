@@ -28,3 +28,11 @@ def test_trees_find_the_edited_paragraph(spark):
     assert same.near == empty.near == 1.0 and same.edits == empty.edits == []
     assert 0.5 < edited.near < 1 and [tuple(e) for e in edited.edits] == [(1, 1)]
     assert other.near == 0.0
+
+
+def test_short_and_long_texts_compare(spark):
+    text = " ".join(f"word{i} and more of it." for i in range(12))
+    pairs = [(text[:260], text[:240]), (text[:240], text[:260]), (text[:240], text[:220]), (text[:260], "x" * 240), (text[:260], "")]
+    prints = [merkle.fingerprint(F.col(c)) for c in ("a", "b")]
+    near = [r.near for r in spark.createDataFrame(pairs, "a string, b string").select(merkle.likeness(*prints).alias("near")).collect()]
+    assert near[0] == near[1] > 0.7 and near[2] > 0.7 and near[3:] == [0.0, 0.0]
