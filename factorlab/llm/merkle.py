@@ -73,12 +73,15 @@ def edited_paragraphs(before: Column, after: Column) -> Column:
     known = F.transform(before, lambda s: s["hash"])
     old = F.flatten(F.transform(before, lambda s: s["paragraphs"]))
 
-    def changed(section: Column, i: Column) -> Column:
+    def changed(earlier: Column, section: Column, i: Column) -> Column:
         marked = F.transform(section["paragraphs"], lambda p, j: F.struct(i.alias("section"), j.alias("paragraph"), p.alias("hash")))
-        new = F.filter(marked, lambda p: ~F.array_contains(old, p["hash"]))
-        return F.when(F.array_contains(known, section["hash"]), F.slice(new, 1, 0)).otherwise(new)
+        new = F.filter(marked, lambda p: ~F.array_contains(earlier["old"], p["hash"]))
+        return F.when(F.array_contains(earlier["known"], section["hash"]), F.slice(new, 1, 0)).otherwise(new)
 
-    return F.transform(F.flatten(F.transform(after, changed)), lambda p: F.struct(p["section"], p["paragraph"]))
+    # As the only element of an array, the earlier hashes are listed once and not for every paragraph.
+    earlier = F.array(F.struct(known.alias("known"), old.alias("old")))
+    found = F.transform(earlier, lambda e: F.flatten(F.transform(after, lambda s, i: changed(e, s, i))))[0]
+    return F.transform(found, lambda p: F.struct(p["section"], p["paragraph"]))
 
 
 def fingerprint_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
