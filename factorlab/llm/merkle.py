@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sections are parted by blank lines, paragraphs by line ends. A paragraph's leaves are its
-# sentences, cut after every few words so that a long one can still match in part.
+# Sections are parted by blank lines, paragraphs by line ends.
 SECTION_END = r"(?<=\n[ \t]{0,9}\n)(?=[^\n])"
 PARAGRAPH_END = r"(?<=\n)"
-SHORT = 250
+# A leaf is a phrase. It ends with its line, or after a word that ends in a common letter, a mark or
+# a character beyond ASCII: every second to fourth word. As the words alone decide, one that is added or
+# lost changes the leaf around it and no other.
+LEAF_END = r"\n|(?<=[en.,!?;:]|[^ -~])\s+"
 ROOT = 32
 MAX_INT = 2**31 - 1
-LEAF = r"(?:[^\s.!?]+[ \t]*){1,6}[.!?]*\s*|[.!?]+\s*|\s+"
 
 
 def merkle_tree(text: Column) -> Column:
@@ -38,29 +39,20 @@ def merkle_root(tree: Column) -> Column:
     return F.md5(F.array_join(F.transform(tree, lambda s: s["hash"]), ""))
 
 
-def leaves(parts: Column) -> Column:
-    """Short hashes of the distinct parts of a text, in order of appearance and parted by dots."""
-    return F.array_join(F.array_distinct(F.transform(parts, lambda p: F.substring(F.hex(F.xxhash64(F.rtrim(p))), -7, 7))), ".")
+def leaves(text: Column) -> Column:
+    """Short hashes of the distinct phrases of a text, in order of appearance and parted by dots."""
+    return F.array_join(F.array_distinct(F.transform(F.split(text, LEAF_END), lambda p: F.substring(F.hex(F.xxhash64(F.trim(p))), -7, 7))), ".")
 
 
 def fingerprint(text: Column) -> Column:
-    """A text's root hash followed by the leaves of its phrases, all in hex and parted by dots.
-
-    A short text has few phrases, so those of its words follow after a colon.
-    """
+    """A text's root hash followed by the leaves of its phrases, all in hex and parted by dots."""
     text = F.coalesce(text, F.lit(""))
-    phrases = leaves(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)))
-    words = F.when(F.length(text) < SHORT, F.concat(F.lit(":"), leaves(F.split(text, r"\s+")))).otherwise("")
-    return F.concat(merkle_root(merkle_tree(text)), F.lit("."), phrases, words)
+    return F.concat(merkle_root(merkle_tree(text)), F.lit("."), leaves(text))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are: 1 for equal roots, else the shared part of the larger's leaves.
-
-    Words are compared if both texts are short, and phrases otherwise.
-    """
-    short = F.contains(a, F.lit(":")) & F.contains(b, F.lit(":"))
-    first, second = (F.split(F.when(short, F.substring_index(x, ":", -1)).otherwise(F.substring(F.substring_index(x, ":", 1), ROOT + 2, MAX_INT)), r"\.") for x in (a, b))
+    """How alike two fingerprints are: 1 for equal roots, else the shared part of the larger's leaves."""
+    first, second = (F.split(F.substring(x, ROOT + 2, MAX_INT), r"\.") for x in (a, b))
     shared = F.size(F.array_intersect(first, second))
     return F.when(F.substring(a, 1, ROOT) == F.substring(b, 1, ROOT), 1.0).otherwise(shared / F.greatest(F.size(first), F.size(second)))
 

@@ -36,7 +36,7 @@ TYPE = rf"(?:&(?:'\w{{1,99}}\x20)?(?:mut\x20)?)?{ONE_TYPE}(?:[\x20\t]*\|[\x20\t]
 # literals and names joined by +. The value ends with the line at the latest. An = right after a
 # word and not before a quote is no sign of a type, as it may end a literal in base 64.
 PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,99})["']?[\x20\t]*"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[\x20\t]*"""
     rf"""(?:=>|:=|=(?!=)|[?!]?:[\x20\t]*(?P<type>{TYPE})(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["']))|:(?![:/]))[\x20\t]*"""
     r"""(?P<value>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$./+=~!@%^&*-]+)(?:[\x20\t]*\+[\x20\t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$.]+))*)""",
     re.A,

@@ -1,5 +1,7 @@
 """Conversations read back exactly; Merkle trees tell equal texts and find edits."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from factorlab.llm import chat, merkle
@@ -36,3 +38,17 @@ def test_short_and_long_texts_compare(spark):
     prints = [merkle.fingerprint(F.col(c)) for c in ("a", "b")]
     near = [r.near for r in spark.createDataFrame(pairs, "a string, b string").select(merkle.likeness(*prints).alias("near")).collect()]
     assert near[0] == near[1] > 0.7 and near[2] > 0.7 and near[3:] == [0.0, 0.0]
+
+
+def test_likeness_does_not_hang_on_length_or_place(spark):
+    draw = random.Random(1)
+    # Made-up words that end in common letters, about every third in one that ends a phrase.
+    words = ["".join(draw.choices("abcdeghilmnorstu", k=draw.randrange(2, 9))) + draw.choice("enstdr") for _ in range(600)]
+    text = " ".join(words)
+    # A third of the words replaced, in texts of growing length.
+    cut = [(" ".join(words[:n]), " ".join(words[: n - n // 3] + words[-(n // 3) :])) for n in range(30, 60)]
+    prints = [merkle.fingerprint(F.col(c)) for c in ("a", "b")]
+    table = spark.createDataFrame([(text, "added " + text), *cut], "a string, b string")
+    added, *near = [r.near for r in table.select(merkle.likeness(*prints).alias("near")).collect()]
+    assert 0.98 < added < 1
+    assert all(0.4 < n < 0.8 for n in near) and max(abs(a - b) for a, b in zip(near, near[1:])) < 0.15
