@@ -10,7 +10,7 @@ covariances, a 6x6 summary that the driver solves.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -102,13 +102,16 @@ def window_sweep(bars: DataFrame, momentum_windows=MOMENTUM_WINDOWS, volatility_
 def industry_demeaned(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Bars with an industry, each factor minus its (date, industry) mean of non-NULL values.
 
+    Where all of an industry's values are equal the difference is exactly 0, free of the mean's rounding.
+
     ``panel`` carries an ``industry`` column; rows without one are left out. The panel is
     shuffled once by date, and the demeaning window as well as any per-date aggregation or
     ranking that follows reuse that partitioning.
     """
     labelled = panel.where(F.col("industry").isNotNull()).repartition("trade_date")
     w = Window.partitionBy("trade_date", "industry")
-    return labelled.withColumns({f: F.col(f) - F.avg(f).over(w) for f in factors})
+    apart = {f: F.min(f).over(w) != F.max(f).over(w) for f in factors}
+    return labelled.withColumns({f: F.when(apart[f], F.col(f) - F.avg(f).over(w)).when(F.col(f).isNotNull(), 0.0) for f in factors})
 
 
 def industry_neutral_ic(panel: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
@@ -176,38 +179,25 @@ def _complete(features: DataFrame, factors: Sequence[str]) -> DataFrame:
 def cross_sectional_regression(features: DataFrame, factors: Sequence[str] = MERGED_FACTORS, min_symbols: int = REGRESSION_MIN_SYMBOLS) -> DataFrame:
     """Fama-MacBeth style: per-date OLS of ``fwd_return`` on z-scored factors plus an intercept.
 
-    Each date's normal equations come from one aggregation of cross products; dates with fewer
+    Each date's complete rows are solved together by least squares, which tells a nearly dependent
+    design from a rank-deficient one; a date has at most one row per listed fund. Dates with fewer
     than ``min_symbols`` complete rows or a rank-deficient design are skipped. Output per term:
     mean daily coefficient, its t-statistic and the number of fitted dates, which may be 0.
     """
-    k = len(factors)
-    xs = [F.lit(1.0)] + [F.col(f"z_{f}") for f in factors]
-    y = F.col("fwd_return")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"xy_{i}"))
-    sums = _complete(features, factors).groupBy("trade_date").agg(*aggs).where(F.col("n") >= min_symbols)
+    zs = [f"z_{f}" for f in factors]
     terms = ["intercept", *factors]
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                a = np.empty((k + 1, k + 1))
-                for i in range(k + 1):
-                    for j in range(i, k + 1):
-                        a[i, j] = a[j, i] = rec[f"xx_{i}_{j}"]
-                b = np.array([rec[f"xy_{i}"] for i in range(k + 1)])
-                s = np.linalg.svd(a, compute_uv=False)
-                if s[-1] <= s[0] * 1e-10:
-                    continue
-                coef = np.linalg.solve(a, b)
-                rows += [(rec["trade_date"], t, float(c)) for t, c in zip(terms, coef)]
-            yield pd.DataFrame(rows, columns=["trade_date", "term", "coef"])
-
-    daily = sums.mapInPandas(solve, "trade_date date, term string, coef double")
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        # The order of a date's rows must not change the last digits.
+        rows = rows.sort_values([*zs, "fwd_return"])
+        x = np.column_stack([np.ones(len(rows)), rows[zs].to_numpy()])
+        if len(rows) < min_symbols or np.linalg.matrix_rank(x) < len(terms):
+            return pd.DataFrame({"trade_date": [], "term": [], "coef": []})
+        coef = np.linalg.lstsq(x, rows["fwd_return"].to_numpy(), rcond=None)[0]
+        return pd.DataFrame({"trade_date": rows["trade_date"].iloc[0], "term": terms, "coef": coef})
+
+    complete = _complete(features, factors).select("trade_date", "fwd_return", *zs)
+    daily = complete.groupBy("trade_date").applyInPandas(solve, "trade_date date, term string, coef double")
     g = daily.groupBy("term").agg(F.avg("coef").alias("coef"), F.stddev_samp("coef").alias("_sd"), F.count("coef").alias("n_dates"))
     t_stat = F.try_divide(F.col("coef"), F.col("_sd") / F.sqrt(F.col("n_dates")))
     names = features.sparkSession.createDataFrame([(t,) for t in terms], "term string")

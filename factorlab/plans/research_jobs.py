@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS, MERGED_FACTORS
-from factorlab.operators import combine, evaluation, portfolio, reference, research
-from factorlab.operators.timeseries import forward_return_expr
+from factorlab.operators import combine, evaluation, inference, portfolio, reference, research
+from factorlab.operators.timeseries import forward_return_expr, series_window
 from factorlab.plans.common import clean_bars_from, panel_from
+from factorlab.plans.storage import read_keyed, write_keyed
+from factorlab.session import fresh_dir
 from factorlab.sources.tables import (
     read_industry_map,
     read_trade_calendar,
@@ -119,3 +121,36 @@ def sharpe_confidence_interval(spark: SparkSession, tables_dir: str, replicates:
 def factor_rank_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank stability of each factor from one open day to the next."""
     return research.factor_rank_autocorrelation(panel_from(spark, tables_dir), read_trade_calendar(spark, tables_dir))
+
+
+def ic_significance(spark: SparkSession, tables_dir: str, horizons: tuple[int, ...] = (1, 5, 10, 20)) -> DataFrame:
+    """Each factor's mean IC over horizons in open days, with t-statistics for overlapping returns."""
+    bars = inference.open_day_returns(clean_bars_from(spark, tables_dir), read_trade_calendar(spark, tables_dir), horizons)
+    panel = panel_from(spark, tables_dir, bars, keep=tuple(f"ret_{h}" for h in horizons))
+    found = inference.mean_ic_significance(inference.horizon_ic(panel, FACTORS, horizons))
+    every = spark.createDataFrame([(f, h) for f in FACTORS for h in horizons], "factor string, horizon int")
+    return every.join(found, ["factor", "horizon"], "left").withColumn("n_dates", F.coalesce("n_dates", F.lit(0).cast("long"))).select("factor", "horizon", "mean_ic", "n_dates", "t_stat")
+
+
+def orthogonal_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the factor panel with factors made uncorrelated on every date, and return it."""
+    path = f"{fresh_dir(spark, 'orthogonal')}/factor_panel"
+    write_keyed(inference.orthogonal_factors(panel_from(spark, tables_dir), FACTORS), path, ["symbol", "trade_date"])
+    return read_keyed(spark, path, ["symbol", "trade_date", *FACTORS, "fwd_return"])
+
+
+def walk_forward_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each date's weights, fitted on returns known by then, and the scores that they give."""
+    out = fresh_dir(spark, "walk-forward")
+    bars = clean_bars_from(spark, tables_dir).withColumn("known_on", F.lead("trade_date").over(series_window()))
+    panel = panel_from(spark, tables_dir, bars, keep=("known_on",))
+    merged = combine.merge_factors(panel, VOL_GROUP, keep_order=[*MERGED_ORDER, "known_on"])
+    features = merged.withColumns(combine.zscore_exprs(MERGED_FACTORS))
+    zs = [f"z_{f}" for f in MERGED_FACTORS]
+    features = features.select("symbol", "trade_date", "known_on", "fwd_return", *zs).dropna(subset=zs)
+    features.write.parquet(f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
+    inference.walk_forward_weights(features, zs).write.parquet(f"{out}/weights")
+    scores = inference.walk_forward_scores(features, spark.read.parquet(f"{out}/weights"), zs)
+    write_keyed(scores, f"{out}/scores", ["symbol", "trade_date"])
+    return read_keyed(spark, f"{out}/scores", ["symbol", "trade_date", "score", "n_train"])
