@@ -192,7 +192,7 @@ def cross_sectional_regression(features: DataFrame, factors: Sequence[str] = MER
         rows = rows.sort_values([*zs, "fwd_return"])
         x = np.column_stack([np.ones(len(rows)), rows[zs].to_numpy()])
         if len(rows) < min_symbols or np.linalg.matrix_rank(x) < len(terms):
-            return pd.DataFrame({"trade_date": [], "term": [], "coef": []})
+            return pd.DataFrame(columns=["trade_date", "term", "coef"], dtype=object)
         coef = np.linalg.lstsq(x, rows["fwd_return"].to_numpy(), rcond=None)[0]
         return pd.DataFrame({"trade_date": rows["trade_date"].iloc[0], "term": terms, "coef": coef})
 
