@@ -1,21 +1,21 @@
-"""Writing keyed tables and upserting batches into them, with plain Parquet on shared storage.
+"""Keyed tables as plain Parquet on shared storage, and new batches added to them.
 
 Tables are partitioned by year of ``trade_date``: a year of daily bars for every listed fund is a
-few hundred megabytes, so a partition is large enough to keep files few and small enough to
-rewrite. An upsert rewrites only the years a batch touches: it merges the stored rows of those
-years with the batch, stages the result, then swaps the years in with dynamic partition
-overwrite; a swap that was interrupted is completed by the next upsert. Re-running a batch
-rewrites the same content, so a replay after a failure or restart is harmless.
+few hundred megabytes, so a partition is large enough to keep files few and small enough to prune.
+A batch is only ever appended, and a reader takes the latest row of each key. So a job that dies
+midway takes no stored row away, and a batch that is written again adds nothing to what is read.
+Once many batches have piled up, write what the reader returns into a new folder with ``write_keyed``
+and use that one from then on.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 PARTITION = "year"
 
@@ -39,7 +39,6 @@ def write_keyed(df: DataFrame, path: str, key: Sequence[str], by_year: bool = Tr
     """Write ``df`` as Parquet, failing if a key repeats; partitioned by year when asked."""
     checked = guard_unique(df, key)
     if by_year:
-        finish_swaps(df.sparkSession, path)
         # Rebalancing keeps a year's rows together, so files per year do not grow with the tasks.
         rows = checked.transform(with_year).hint("rebalance", F.col(PARTITION))
         rows.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
@@ -62,69 +61,20 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_latest(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    date_col: str = "trade_date",
-) -> None:
-    """Merge ``batch`` into the year-partitioned table at ``path`` (years of ``date_col``).
-
-    Per key the row with the greatest ``order`` tuple wins, whether stored or incoming, so a row
-    only replaces an older one; new keys are inserted and nothing is deleted. Only years present
-    in the batch are read and rewritten. The list of touched years is collected: it has one
-    entry per calendar year at most.
-    """
-    batch = batch.select(*columns).transform(lambda df: with_year(df, date_col))
-    years = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-    if not years:
-        return
-    finish_swaps(spark, path)
-    stored = read_stored(spark, path)
-    both = batch if stored is None else batch.unionByName(stored.where(F.col(PARTITION).isin(years)).select(*columns, PARTITION))
-    payload = F.struct(*[F.col(c) for c in columns if c not in key])
-    merged = both.groupBy(*key, PARTITION).agg(F.max_by(payload, F.struct(*order)).alias("_row"))
-    merged = merged.select(*key, PARTITION, "_row.*").select(*columns, PARTITION)
-    swap_partitions(spark, path, guard_unique(merged, key), PARTITION)
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the year-partitioned table at ``path``; what is stored stays as it is."""
+    rows.transform(with_year).hint("rebalance", F.col(PARTITION)).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
-def swap_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``rows``, which may be read from ``path`` itself.
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows, older ones of a key included; none if only empty batches were written.
 
-    The rows are first written to a new folder under ``<path>.swaps`` and copied from there, so
-    that a run which dies while partitions are being replaced loses nothing: ``finish_swaps``
-    completes its work. The folder is deleted after the copy. One writer at a time.
+    Filters on ``trade_date`` only prune files if they are also given for ``year``.
     """
-    staging = f"{path}.swaps/{uuid.uuid4().hex}"
-    rows.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staging)
-    _copy_partitions(spark, staging, path, partition_col)
-    fs, folder = _hadoop_path(spark, staging)
-    fs.delete(folder, True)
-
+    return spark.read.schema(StructType([*schema.fields, StructField(PARTITION, IntegerType())])).parquet(path)
 
-def finish_swaps(spark: SparkSession, path: str, partition_col: str = PARTITION) -> None:
-    """Complete the swap of a run that died after staging its rows; call before reading to rewrite.
-
-    Its folder stays, marked as done, since only the run that made a folder deletes it.
-    """
-    fs, parent = _hadoop_path(spark, f"{path}.swaps")
-    for status in fs.listStatus(parent) if fs.exists(parent) else []:
-        staging = status.getPath().toString()
-        _, done = _hadoop_path(spark, f"{staging}/_SWAPPED")
-        if fs.exists(_hadoop_path(spark, f"{staging}/_SUCCESS")[1]) and not fs.exists(done):
-            _copy_partitions(spark, staging, path, partition_col)
-            fs.create(done).close()
 
-
-def _copy_partitions(spark: SparkSession, source: str, path: str, partition_col: str) -> None:
-    rows = spark.read.parquet(source).hint("rebalance", F.col(partition_col))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    """The file system of ``path`` and the path as its API takes it."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per ``key`` the row with the greatest ``order`` tuple; an aggregation, so it combines before the shuffle."""
+    payload = F.struct(*[F.col(c) for c in columns if c not in key])
+    return rows.groupBy(*key).agg(F.max_by(payload, F.struct(*order)).alias("_row")).select(*key, "_row.*").select(*columns)

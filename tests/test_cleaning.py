@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlab.operators.cleaning import bar_candidates, clean_bars, effective_bars, quarantine, validate_feed
-from factorlab.plans.storage import guard_unique, upsert_latest
+from factorlab.plans.storage import append_rows, guard_unique, latest_rows
 from factorlab.session import fresh_dir
 from factorlab.sources.tables import BAR_FEED_SCHEMA
 
@@ -90,17 +90,17 @@ def test_guard_unique_fails_on_repeated_key(spark):
         guard_unique(df, ["symbol", "trade_date"]).collect()
 
 
-def test_upsert_replaces_only_newer_and_is_idempotent(spark, feed, calendar):
+def test_only_newer_rows_count_and_batches_may_repeat(spark, feed, calendar):
     path = fresh_dir(spark, "test-upsert") + "/bars"
     cols = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "amount", "feed_seq", "published_at"]
     v = validate_feed(feed, calendar)
     first = effective_bars(bar_candidates(v.where(F.col("feed_seq") != 2)))
-    upsert_latest(spark, path, first, ["symbol", "trade_date"], ["published_at", "feed_seq"], cols)
+    append_rows(first, path)
     late = effective_bars(bar_candidates(v.where(F.col("feed_seq") == 2)))
     for _ in range(2):
-        upsert_latest(spark, path, late, ["symbol", "trade_date"], ["published_at", "feed_seq"], cols)
+        append_rows(late, path)
     older = late.withColumn("published_at", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp")).withColumn("close", F.lit(9.0))
-    upsert_latest(spark, path, older, ["symbol", "trade_date"], ["published_at", "feed_seq"], cols)
-    got = sorted(map(tuple, spark.read.parquet(path).select(*cols).collect()))
+    append_rows(older, path)
+    got = sorted(map(tuple, latest_rows(spark.read.parquet(path), ["symbol", "trade_date"], ["published_at", "feed_seq"], cols).collect()))
     want = sorted(map(tuple, clean_bars(feed, calendar).collect()))
     assert got == want

@@ -1,68 +1,56 @@
-"""Keyed tables survive an upsert that dies while it replaces partitions, and keep few files."""
+"""Batches added to stored tables: nothing stored is lost, nothing counts twice, and files stay few."""
 
 from __future__ import annotations
 
-import datetime
 import glob
-import os
-import shutil
 
-import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
-from factorlab.plans import storage
-from factorlab.plans.ingest import merge_batch
+from factorlab.operators.cleaning import BAR_COLUMNS, clean_bars
+from factorlab.plans import ingest, storage
 from factorlab.sources.tables import read_bar_feed, read_trade_calendar
 
-COLUMNS = ["symbol", "trade_date", "close", "feed_seq"]
 
-
-def bars(spark, *rows):
-    typed = [(s, datetime.date.fromisoformat(d), c, q) for s, d, c, q in rows]
-    return spark.createDataFrame(typed, "symbol string, trade_date date, close double, feed_seq long")
-
-
-def upsert(spark, path, batch):
-    storage.upsert_latest(spark, path, batch, ["symbol", "trade_date"], ["feed_seq"], COLUMNS)
-
-
-def content(spark, path):
-    return {(r.symbol, str(r.trade_date)): r.close for r in spark.read.parquet(path).collect()}
-
-
-def test_interrupted_swap_is_completed_by_the_next_upsert(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "bars")
-    storage.write_keyed(bars(spark, ("a", "2020-01-02", 1.0, 1), ("b", "2020-01-02", 2.0, 2), ("a", "2021-01-04", 3.0, 3)), path, ["symbol", "trade_date"])
-
-    def die(spark, source, path, partition_col):
-        shutil.rmtree(f"{path}/year=2020")
-        raise RuntimeError("executor lost")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(storage, "_copy_partitions", die)
-        with pytest.raises(RuntimeError):
-            upsert(spark, path, bars(spark, ("a", "2020-01-02", 1.5, 4)))
-    assert ("b", "2020-01-02") not in content(spark, path)
-    upsert(spark, path, bars(spark, ("c", "2021-01-04", 9.0, 5)))
-    want = {("a", "2020-01-02"): 1.5, ("b", "2020-01-02"): 2.0, ("a", "2021-01-04"): 3.0, ("c", "2021-01-04"): 9.0}
-    assert content(spark, path) == want
-    # A completed swap is not repeated over newer rows.
-    upsert(spark, path, bars(spark, ("a", "2020-01-02", 1.7, 6)))
-    upsert(spark, path, bars(spark, ("c", "2022-01-04", 9.0, 7)))
-    assert content(spark, path) == want | {("a", "2020-01-02"): 1.7, ("c", "2022-01-04"): 9.0}
-    assert len(os.listdir(f"{path}.swaps")) == 1
+def feed_and_calendar(spark):
+    return tuple(read(spark, data_dir("sf0.001")) for read in (read_bar_feed, read_trade_calendar))
 
 
 def test_files_per_year_do_not_grow_with_the_tasks(spark, tmp_path):
-    rows = [(f"s{i}", f"{2010 + i % 3}-01-04", 1.0, i) for i in range(300)]
     path = str(tmp_path / "bars")
-    storage.write_keyed(bars(spark, *rows).repartition(16), path, ["symbol", "trade_date"])
+    rows = spark.range(0, 300, 1, 16).select(F.col("id").cast("string").alias("symbol"), F.make_date(2010 + F.col("id") % 3, F.lit(1), F.lit(4)).alias("trade_date"))
+    storage.write_keyed(rows, path, ["symbol", "trade_date"])
     assert len(glob.glob(f"{path}/year=*/*.parquet")) == 3
+    storage.append_rows(rows, path)
+    assert len(glob.glob(f"{path}/year=*/*.parquet")) == 6
+
+
+def test_batch_that_dies_midway_takes_nothing_from_readers(spark, tmp_path):
+    feed, calendar = feed_and_calendar(spark)
+    path, held = str(tmp_path / "bars"), str(tmp_path / "quarantine")
+    early = F.col("feed_seq") % 2 == 0
+    ingest.merge_batch(spark, path, feed.where(early), calendar, held)
+    before = sorted(ingest.read_bars(spark, path).collect())
+    # Made up: bars that fail while they are written.
+    broken = clean_bars(feed, calendar).withColumn("close", F.when(F.col("trade_date") > "2000-01-01", F.raise_error(F.lit("executor lost"))).cast("double"))
+    try:
+        storage.append_rows(broken.select(*BAR_COLUMNS), path)
+    except Exception as err:
+        assert "executor lost" in str(err)
+    else:
+        raise AssertionError("the write should have failed")
+    assert sorted(ingest.read_bars(spark, path).collect()) == before
+    for _ in range(2):
+        ingest.merge_batch(spark, path, feed.where(~early), calendar, held)
+    want = sorted(clean_bars(feed, calendar).select(*BAR_COLUMNS).collect())
+    assert sorted(ingest.read_bars(spark, path).collect()) == want
+    storage.write_keyed(ingest.read_bars(spark, path), f"{path}-compact", ["symbol", "trade_date"])
+    assert sorted(ingest.read_bars(spark, f"{path}-compact").collect()) == want
 
 
 def test_replayed_batch_adds_nothing_to_the_quarantine(spark, tmp_path):
-    feed, calendar = (read(spark, data_dir("sf0.001")) for read in (read_bar_feed, read_trade_calendar))
+    feed, calendar = feed_and_calendar(spark)
     for _ in range(2):
-        merge_batch(spark, str(tmp_path / "bars"), feed, calendar, str(tmp_path / "quarantine"))
+        ingest.merge_batch(spark, str(tmp_path / "bars"), feed, calendar, str(tmp_path / "quarantine"))
     held = spark.read.parquet(str(tmp_path / "quarantine"))
     assert 0 < held.count() == held.select("feed_seq").distinct().count()

@@ -1,39 +1,65 @@
-"""Monitors over the landed messages give the same result for any arrival order; merges may be empty."""
+"""Monitors give the same result for any arrival order and after a replay; merges may be empty."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from factorlab.operators.combine import merge_factors
 from factorlab.session import fresh_dir
+from factorlab.sources.tables import BAR_FEED_SCHEMA
 from factorlab.streaming import monitors
 
+DAY = dt.date(2020, 1, 2)
+
+
+def message(seq, at, close=10.0, kind="final", symbol="1"):
+    return (seq, symbol, DAY, close, close + 1, close - 1, close, 5.0, 5.0, kind, at, None)
+
 
-def landed(spark, rows, schema):
-    """Made-up messages, each in a batch of its own, in the given order."""
-    path = fresh_dir(spark, "monitor-test")
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], schema).write.parquet(f"{path}/batch={i}")
-    return path
+def land(spark, folder, rows):
+    """Made-up messages, each in a file of its own, in the given order."""
+    for row in rows:
+        spark.createDataFrame([row], BAR_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+
+
+@pytest.fixture
+def calendar(spark):
+    return spark.createDataFrame([(DAY, True)], "cal_date date, is_open boolean")
 
 
 def test_message_months_late_still_counts_in_its_hour(spark):
-    hour = dt.datetime(2020, 1, 2, 9)
-    rows = [(2, dt.datetime(2020, 3, 5, 9), "final", "1"), (1, hour, "final", "1"), (1, hour, "final", "1"), (3, hour, "final", "2")]
-    path = landed(spark, rows, "feed_seq long, window_start timestamp, kind string, symbol string")
-    found = {r.window_start: (r.n_messages, r.n_symbols) for r in monitors.read_feed_rate(spark, path).collect()}
-    assert found[hour] == (2, 2) and len(found) == 2
+    folder, hour = fresh_dir(spark, "rate-test"), dt.datetime(2020, 1, 2, 9)
+    land(spark, folder, [message(2, dt.datetime(2020, 3, 5, 9)), message(1, hour), message(1, hour)])
+    run = lambda: monitors.stream_feed_rate_by_hour(spark, f"{folder}/landing", f"{folder}/rate", f"{folder}/checkpoint")
+    run()
+    land(spark, folder, [message(1, hour), message(3, hour, symbol=" 2")])
+    found = {r.window_start: (r.n_messages, r.n_symbols) for r in run().collect()}
+    assert found == {hour: (2, 2), dt.datetime(2020, 3, 5, 9): (1, 1)}
+
+
+def test_late_message_withdraws_an_alert(spark, calendar):
+    at = lambda h: dt.datetime(2020, 1, 3, h)
+    first, late, last = message(1, at(1)), message(2, at(2), 11.95, "correction"), message(3, at(3), 12.0, "correction")
+    folder = fresh_dir(spark, "alert-test")
+    run = lambda: [(a.feed_seq, a.prior_close, a.close) for a in monitors.stream_correction_alerts(spark, f"{folder}/landing", calendar, f"{folder}/alerts", f"{folder}/checkpoint").collect()]
+    land(spark, folder, [last, first])
+    assert run() == [(3, 10.0, 12.0)]
+    land(spark, folder, [late, last])
+    assert run() == [(2, 10.0, 11.95)]
 
 
-def test_alerts_do_not_depend_on_arrival_order(spark):
-    day, at = dt.date(2020, 1, 2), lambda h: dt.datetime(2020, 1, 3, h)
-    rows = [(1, "1", day, at(1), 10.0, "final"), (3, "1", day, at(3), 12.0, "correction"), (2, "1", day, at(2), 11.95, "correction")]
-    schema = "feed_seq long, symbol string, trade_date date, published_at timestamp, close double, kind string"
-    for order in (rows, rows[::-1]):
-        alerts = monitors.read_alerts(spark, landed(spark, order, schema)).collect()
-        assert [(a.feed_seq, a.prior_close, a.close) for a in alerts] == [(2, 10.0, 11.95)]
+def test_pressure_follows_the_latest_message_and_counts_each_once(spark, calendar):
+    at = lambda h: dt.datetime(2020, 1, 2, h)
+    folder = fresh_dir(spark, "pressure-test")
+    run = lambda: monitors.stream_intraday_pressure(spark, f"{folder}/landing", calendar, f"{folder}/pressure", f"{folder}/checkpoint").first()
+    land(spark, folder, [message(2, at(11), 12.0, "snapshot")])
+    assert (run().close, run().n_updates) == (12.0, 1)
+    land(spark, folder, [message(1, at(10), 11.0, "snapshot"), message(2, at(11), 12.0, "snapshot")])
+    assert (run().close, run().n_updates) == (12.0, 2)
 
 
 def test_empty_merge_leaves_the_panel_unchanged(spark):
-    panel = spark.createDataFrame([("1", dt.date(2020, 1, 2), 1.0, 2.0)], "symbol string, trade_date date, avol double, vvol double")
+    panel = spark.createDataFrame([("1", DAY, 1.0, 2.0)], "symbol string, trade_date date, avol double, vvol double")
     assert merge_factors(panel, {}).collect() == panel.collect()
