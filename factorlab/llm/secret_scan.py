@@ -32,16 +32,36 @@ ARGUMENTS = r"[\[<](?:[^\[\]<>\n=]|[\[<][^\[\]<>\n=]{0,99}+[\]>]){0,99}+[\]>]"
 ONE_TYPE = rf"[A-Za-z_][\w.]{{0,99}}+(?:::\w{{1,99}}+){{0,9}}+(?:{ARGUMENTS})?(?:\[\])?[?!]?"
 TYPE = rf"(?:&(?:'\w{{1,99}}\x20)?(?:mut\x20)?)?{ONE_TYPE}(?:[\x20\t]*\|[\x20\t]*{ONE_TYPE}){{0,9}}"
 
-# One assignment: a name, plain or quoted, then = or : or := or =>, or a colon, a type and =, then
-# literals and names joined by +. The value ends with the line at the latest. An = right after a
-# word and not before a quote is no sign of a type, as it may end a literal in base 64.
+# A string: plain, raw, in bytes or formatted, in triple quotes or backticks.
+QUOTED = r"""(?:[bBrRuUfF]{0,2}(?:"{3}(?:[^"\\]|\\[\s\S]|"(?!""))*+"{3}|'{3}(?:[^'\\]|\\[\s\S]|'(?!''))*+'{3}|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`))"""
+WORD = r"[\w$./+=~!@%^&*-]+"
+# A string that is itself the name of what follows is no value.
+ITEM = rf"{QUOTED}(?![\x20\t]*[:=])"
+# What may be assigned: strings in brackets; a string on the next line; an indented block of single
+# words or key armour after | or >; else strings and names joined by +, up to the end of the line.
+VALUE = (
+    rf"(?:[(\[]\s*+{ITEM}(?:\s*+[,+]?\s*+{ITEM})*+"
+    rf"|\\?\r?\n[\x20\t]*+{ITEM}"
+    r"|[|>][+-]?[\x20\t]*+\r?\n(?:[\x20\t]++(?:-----[A-Z\x20]++-----|[^\s:]++)[\x20\t\r]*+(?:\n|\Z))++"
+    rf"|(?:{QUOTED}|{WORD})(?:[\x20\t]*\+[\x20\t]*(?:{QUOTED}|[\w$.]+))*)"
+)
+
+# One assignment: a name, plain, quoted or in a subscript, then = or : or := or =>, or a colon, a type
+# and =, then the value. An = right after a word and not before a quote is no sign of a type, as it
+# may end a literal in base 64.
 PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[\x20\t]*"""
-    rf"""(?:=>|:=|=(?!=)|[?!]?:[\x20\t]*(?P<type>{TYPE})(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["']))|:(?![:/]))[\x20\t]*"""
-    r"""(?P<value>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$./+=~!@%^&*-]+)(?:[\x20\t]*\+[\x20\t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w$.]+))*)""",
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?\]?[\x20\t]*"""
+    rf"""(?:=>|:=|=(?!=)|[?!]?:[\x20\t]*(?P<type>{TYPE})(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["'`]))|:(?![:/]))[\x20\t]*"""
+    rf"(?P<value>{VALUE})",
     re.A,
 )
-PART = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"']+)""")
+# The same in other syntax: a macro, an XML element, and a setting named by an attribute.
+MACRO = re.compile(rf"\#[\x20\t]*define[\x20\t]+(?P<name>[A-Za-z_]\w*+)[\x20\t]+(?P<value>{QUOTED}|{WORD})", re.A)
+ELEMENT = re.compile(r"<(?:\w++:)?(?P<name>[A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>\s*+(?P<value>[^<>\s]++)\s*+</", re.A)
+SETTING = re.compile(r"""<(?:(?!\b(?:key|name)=)[^<>])*+(?:key|name)=["'](?P<name>[\w.:-]++)["'](?:\s++value=|[^<>]*+>\s*+)(?P<value>"[^"\n]*+"|'[^'\n]*+'|[^<>\s"']++)""", re.A)
+SYNTAX = ((PAIR, ("=", ":")), (MACRO, ("define",)), (ELEMENT, ("</",)), (SETTING, ("key=", "name=")))
+PART = re.compile(rf"""(?P<quoted>{QUOTED})|(?P<word>[^\s"'`]+)""")
+INSIDE = re.compile(r"""[bBrRuUfF]{0,2}("{3}|'{3}|["'`])([\s\S]*)\1""")
 
 # Words in names that call for a secret, and how strongly.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "signing": 0.6, "encryption": 0.6, "access": 0.4, "key": 0.5, "pass": 0.7}
@@ -52,15 +72,16 @@ PLACEHOLDER = re.compile(r"example|changeme|change_me|placeholder|your[_-]|dummy
 
 def name_score(name: str) -> float:
     """How strongly a name such as ``dbPassword`` or ``API_KEY`` calls for a secret, from 0 to 1."""
-    return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in NAME_WORDS.findall(name)))
+    words = [w.lower() for w in NAME_WORDS.findall(name)]
+    return min(1.0, sum(SENSITIVE.get(w, SENSITIVE.get(w.removesuffix("s"), 0.0)) for w in words))
 
 
 def literal_score(literal: str, phrases: bool = False) -> float:
     """How much a literal looks like a secret, from 0 to 1: bits of entropy over its characters.
 
-    One with spaces only counts with ``phrases``, as most are plain prose.
+    One with spaces or line breaks only counts with ``phrases``, as most are plain prose.
     """
-    if len(literal) < 8 or (" " in literal and not phrases) or PLACEHOLDER.search(literal):
+    if len(literal) < 8 or (not phrases and (" " in literal or "\n" in literal)) or PLACEHOLDER.search(literal):
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -76,17 +97,20 @@ def assigned_literals(text: str) -> Iterator[tuple[float, int, int]]:
     latest: dict[str, int] = {}
     pairs: list[tuple[list[int], list[tuple[int, int]]]] = []
     scores: list[float] = []
-    for pair in PAIR.finditer(text):
+    found = [pair for rule, signs in SYNTAX if any(sign in text for sign in signs) for pair in rule.finditer(text)]
+    for pair in sorted(found, key=lambda m: m.start("value")):
         used, literals = [], []
         for part in PART.finditer(text, *pair.span("value")):
-            if part[3] in latest:
-                used.append(latest[part[3]])
-            elif part[3] != "+":
-                literals.append(part.span(part.lastindex))
+            if part["quoted"]:
+                literals.append(INSIDE.fullmatch(text, *part.span()).span(2))
+            elif part["word"] in latest:
+                used.append(latest[part["word"]])
+            elif part["word"] != "+":
+                literals.append(part.span())
         latest[pair["name"]] = len(pairs)
         pairs.append((used, literals))
         # In "config: db_password = ..." the name stands where a type would.
-        scores.append(max(name_score(pair["name"]), name_score(pair["type"] or "")))
+        scores.append(max(name_score(pair["name"]), name_score(pair.groupdict().get("type") or "")))
     # A value only uses earlier pairs, so one pass from the end carries every score all the way.
     for (used, literals), score in zip(reversed(pairs), _from_the_end(scores)):
         for i in used:
@@ -107,19 +131,19 @@ def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[str, int, int]
     added unless a pattern has found all of them. Those with spaces need a strongly sensitive name.
     """
     found = []
-    pairs = "=" in text or ":" in text
-    if pairs:
+    if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if pairs:
-        known = sorted(found, key=lambda f: f[1])
-        starts, ends = [f[1] for f in known], list(accumulate((f[2] for f in known), max))
-        for score, a, b in assigned_literals(text):
-            before = bisect_right(starts, a)
-            if score >= threshold and score * literal_score(text[a:b], score >= STRONG) >= threshold and not (before and ends[before - 1] >= b):
-                found.append(("literal", a, b))
+    known = sorted(found, key=lambda f: f[1])
+    starts, ends = [f[1] for f in known], list(accumulate((f[2] for f in known), max))
+    literals = set()
+    for score, a, b in assigned_literals(text):
+        before = bisect_right(starts, a)
+        if score >= threshold and score * literal_score(text[a:b], score >= STRONG) >= threshold and not (before and ends[before - 1] >= b):
+            literals.add(("literal", a, b))
+    found += literals
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
