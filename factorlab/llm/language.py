@@ -141,10 +141,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), predict("text").alias("found")).select("doc_id", "held_out", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, short: int = 200) -> DataFrame:
     """The rows of ``docs`` whose language could be told, with all their columns.
 
-    If no language could be learned, no row is dropped.
+    Texts without a letter go, and those that look like no learned language: they score under
+    ``min_score``. Real texts that were held out score more, random letters less. A text under
+    ``short`` bytes gives too little evidence for that and stays. If no language could be learned, no
+    row is dropped.
     """
     if not model.languages:
         return docs
@@ -153,7 +156,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).cast(pa.binary()).to_pylist()
-            yield batch.filter(pa.array([model.predict(t)[0] != UNDETERMINED for t in texts], pa.bool_()))
+            found = [(*model.predict(t), len(t or b"")) for t in texts]
+            yield batch.filter(pa.array([name != UNDETERMINED and (score >= min_score or size < short) for name, score, size in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

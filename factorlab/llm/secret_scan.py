@@ -67,7 +67,7 @@ INSIDE = re.compile(r"""[bBrRuUfF]{0,2}("{3}|'{3}|["'`])([\s\S]*)\1""")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "signing": 0.6, "encryption": 0.6, "access": 0.4, "key": 0.5, "pass": 0.7}
 NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 STRONG = 0.9
-PLACEHOLDER = re.compile(r"example|changeme|change_me|placeholder|your[_-]|dummy|xxxx|\*\*\*|<[^>]*>|\$\{|\{\{|%\(", re.I)
+PLACEHOLDER = re.compile(r"\[secret\]|example|changeme|change_me|placeholder|your[_-]|dummy|xxxx|\*\*\*|<[^>]*>|\$\{|\{\{|%\(", re.I)
 
 
 def name_score(name: str) -> float:
