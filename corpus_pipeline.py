@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Poor texts and texts without a recognisable language go, one document of each group of near copies
+Poor texts and texts that look like no known language go, one document of each group of near copies
 stays, secrets are blanked out, and what is left is packed. Each stage is written and read again,
 so a lost executor never costs more than the stage at work.
 """
@@ -36,8 +36,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with each secret replaced and ``n_chars`` brought up to date."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """All documents, with each secret replaced and ``n_chars``, if there, brought up to date."""
+    clean = secret_scan.redact_secrets(docs)
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,12 +104,13 @@ def factor_panel(
     """All seven factors and ``fwd_return`` for every bar.
 
     Output columns: ``symbol, trade_date``, the seven factors, ``fwd_return`` and any ``keep``
-    columns. If the bars carry no ``shares_outstanding`` column, ``turnover`` is NULL and the
-    other factors are unaffected. Independent windows are built in one projection so Spark
+    columns. Turnover averages the column ``turnover_rate`` if the bars have one, else volume over
+    ``shares_outstanding``; with neither it is NULL and the other factors are unaffected. Independent windows are built in one projection so Spark
     evaluates them in one window operator per frame, over one sort.
     """
     w = series_window()
-    has_shares = "shares_outstanding" in bars.columns
+    has_rate = "turnover_rate" in bars.columns
+    has_shares = has_rate or "shares_outstanding" in bars.columns
     first = {
         "_m": momentum_expr(mom_window),
         "mom_term": momentum_expr(term_long) - momentum_expr(term_short),
@@ -120,7 +121,7 @@ def factor_panel(
         "fwd_return": forward_return_expr(horizon),
     }
     if has_shares:
-        first["_rate"] = daily_turnover_rate_expr()
+        first["_rate"] = F.col("turnover_rate") if has_rate else daily_turnover_rate_expr()
     staged = bars.withColumns(first)
     second = {
         "_c": F.col("_m") - F.lag("_m", mom_lag).over(w),

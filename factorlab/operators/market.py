@@ -17,15 +17,16 @@ def price_actions(fund_actions: DataFrame) -> DataFrame:
     return fund_actions.groupBy("symbol", "ex_date", "kind").agg(last.alias("_a")).select("symbol", "ex_date", "kind", "_a.*")
 
 
-def adjust_bars(bars: DataFrame, fund_actions: DataFrame) -> DataFrame:
+def adjust_bars(bars: DataFrame, fund_actions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean bars with prices and volumes brought to the units of each fund's last bar.
 
     A split into r units divides earlier prices by r and multiplies volumes; a cash distribution c
     after a close of P scales earlier prices by 1 - c / P. Actions after a fund's last bar, and
     those without a usable value, change nothing. ``adj_factor`` is the product of the price
-    factors. Actions are laid between the bars of their fund, so no range join is needed.
+    factors. Actions are laid between the bars of their fund, so no range join is needed. Columns
+    named in ``keep`` are passed on as they are.
     """
-    held = bars.select("symbol", "trade_date", *PRICES, "volume", "amount", F.lit(True).alias("_bar"))
+    held = bars.select("symbol", "trade_date", *PRICES, "volume", "amount", *keep, F.lit(True).alias("_bar"))
     actions = price_actions(fund_actions).select("symbol", F.col("ex_date").alias("trade_date"), F.lit(False).alias("_bar"), "kind", "unit_ratio", "cash_per_unit")
     line = held.unionByName(actions, allowMissingColumns=True)
     fund = Window.partitionBy("symbol")
@@ -43,14 +44,15 @@ def adjust_bars(bars: DataFrame, fund_actions: DataFrame) -> DataFrame:
     })
     line = line.withColumns({"adj_factor": F.product("_factor").over(later), "_units": F.product("_units").over(later)}).where("_bar")
     prices = [(F.col(c) * F.col("adj_factor")).alias(c) for c in PRICES]
-    return line.select("symbol", "trade_date", *prices, (F.col("volume") * F.col("_units")).alias("volume"), "amount", "adj_factor")
+    return line.select("symbol", "trade_date", *prices, (F.col("volume") * F.col("_units")).alias("volume"), "amount", "adj_factor", *keep)
 
 
-def industry_index(bars: DataFrame, base: float = 1000.0) -> DataFrame:
+def industry_index(bars: DataFrame, base: float = 1000.0, means: tuple[str, ...] = ()) -> DataFrame:
     """Daily equal-weight index bars of each industry from adjusted bars with their ``industry``.
 
     Each day the previous index close moves by the mean of the funds' prices relative to their own
     previous close. Funds count from their second bar on; bars without an industry do not count.
+    Columns named in ``means`` are averaged over the same bars, NULLs left out.
     """
     previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
     moved = bars.withColumn("_p", previous).where(F.col("_p").isNotNull() & F.col("industry").isNotNull())
@@ -58,11 +60,12 @@ def industry_index(bars: DataFrame, base: float = 1000.0) -> DataFrame:
         F.count(F.lit(1)).alias("n_funds"),
         *[F.avg(F.col(c) / F.col("_p")).alias(c) for c in PRICES],
         *[F.sum(c).alias(c) for c in ("volume", "amount")],
+        *[F.avg(c).alias(c) for c in means],
     )
     past = Window.partitionBy("industry").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     level = daily.withColumn("_level", F.lit(base) * F.coalesce(F.product("close").over(past), F.lit(1.0)))
     prices = [(F.col("_level") * F.col(c)).alias(c) for c in PRICES]
-    return level.select("industry", "trade_date", "n_funds", *prices, "volume", "amount")
+    return level.select("industry", "trade_date", "n_funds", *prices, "volume", "amount", *means)
 
 
 def sector_universe(bars: DataFrame) -> DataFrame:

@@ -6,14 +6,20 @@ computation; the end-to-end reports that a team schedules also write their inter
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import FACTORS, MERGED_FACTORS
-from factorlab.operators import combine, evaluation, portfolio
-from factorlab.plans.common import panel_from
+from factorlab.operators import combine, evaluation, market, portfolio
+from factorlab.operators.factors import daily_turnover_rate_expr, factor_panel
+from factorlab.operators.reference import attach_industry
+from factorlab.plans.common import bars_with_shares, panel_from
 from factorlab.plans.factor_jobs import build_factor_panel
 from factorlab.session import fresh_dir
+from factorlab.sources.tables import read_fund_actions, read_industry_map
 
 VOL_GROUP = {"vol": ["avol", "vvol"]}
 MERGED_ORDER = ["symbol", "trade_date", *MERGED_FACTORS, "fwd_return"]
@@ -192,6 +198,43 @@ def long_short_sharpe_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write(full, f"{out}/sharpe")
 
 
+def industry_panel(index: DataFrame) -> DataFrame:
+    """Factors and forward return of industry index bars, each industry taken as one fund.
+
+    An index price is a mean, so prices that ought to be equal may differ by rounding. Those within
+    1e-9 of the close are set to it, as a tiny bear power would make a huge bull/bear ratio.
+    """
+    near = {c: F.when(F.abs(F.col(c) - F.col("close")) < 1e-9 * F.col("close"), F.col("close")).otherwise(F.col(c)) for c in ("high", "low")}
+    return factor_panel(index.withColumnRenamed("industry", "symbol").withColumns(near))
+
+
+def industry_index_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole study on industry indices: mean ICs, correlations before and after the merge, Sharpe ratios.
+
+    Writes the industries' factor panel and the four result tables, and returns these in long form:
+    ``ic`` and ``sharpe`` name their factor twice. Every row exists, with NULL where nothing is defined.
+    """
+    out = out_dir or fresh_dir(spark, "industry-index-study")
+    bars = bars_with_shares(spark, tables_dir).withColumn("turnover_rate", daily_turnover_rate_expr())
+    bars = market.adjust_bars(bars, read_fund_actions(spark, tables_dir), keep=("turnover_rate",))
+    index = market.industry_index(attach_industry(bars, read_industry_map(spark, tables_dir)), means=("turnover_rate",))
+    panel = _write(industry_panel(index), f"{out}/factor_panel")
+    merged = combine.merge_factors(panel, VOL_GROUP, keep_order=MERGED_ORDER)
+    returns = portfolio.long_short_returns(portfolio.assign_legs(merged))
+    one, two = ("factor AS factor_a", "factor AS factor_b"), ("factor_a", "factor_b")
+    tables = {
+        "ic": (evaluation.mean_ic(evaluation.daily_ic(panel)).selectExpr(*one, "mean_ic AS value"), [(f, f) for f in FACTORS]),
+        "corr": (combine.factor_correlation(panel).selectExpr(*two, "corr AS value"), list(product(FACTORS, FACTORS))),
+        "merged_corr": (combine.factor_correlation(merged, MERGED_FACTORS).selectExpr(*two, "corr AS value"), list(product(MERGED_FACTORS, MERGED_FACTORS))),
+        "sharpe": (portfolio.sharpe_ratio(returns).selectExpr(*one, "sharpe AS value"), [(f, f) for f in MERGED_FACTORS]),
+    }
+    results = []
+    for name, (found, pairs) in tables.items():
+        rows = spark.createDataFrame(pairs, "factor_a string, factor_b string").join(found, ["factor_a", "factor_b"], "left")
+        results.append(_write(rows, f"{out}/{name}").select(F.lit(name).alias("result"), "factor_a", "factor_b", "value"))
+    return reduce(DataFrame.unionByName, results)
+
+
 def quantile_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean next-bar return of each factor quintile."""
     return portfolio.quantile_returns(_merged(spark, tables_dir))
