@@ -20,7 +20,7 @@ def stages(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     good = docs.join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"), "doc_id", "left_semi").where("length(text) > 500").orderBy("doc_id").first().asDict()
-    added = [good | {"doc_id": -1, "text": good["text"] + "\n" + SECRET}, good | {"doc_id": 10**9}, good | {"doc_id": 10**9}, good | {"doc_id": 10**9 + 1, "text": NOISE}]
+    added = [good | {"doc_id": -1, "text": good["text"] + "\n" + SECRET}, good | {"doc_id": 10**9}, good | {"doc_id": 10**9}, good | {"doc_id": 10**9 + 1, "text": NOISE, "lang": None}]
     docs = docs.unionByName(spark.createDataFrame([tuple(r[c] for c in docs.columns) for r in added], docs.schema)).checkpoint()
     found = {"start": docs}
     for name, stage in corpus_pipeline.STAGES:
