@@ -2,6 +2,6 @@
 
 Every job reads the landing folder with the explicit feed schema, keeps its progress in a
 checkpoint under the shared checkpoint folder, and writes through ``foreachBatch`` sinks that
-upsert keyed tables. A micro-batch replayed after a failure or restart rewrites the same rows,
+append to keyed tables. A micro-batch replayed after a failure or restart appends the same rows again,
 so results are exactly once.
 """
