@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), predict("text").alias("found")).select("doc_id", "held_out", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, short: int = 200) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.45, short: int = 200) -> DataFrame:
     """The rows of ``docs`` whose language could be told, with all their columns.
 
     Texts without a letter go, and those that look like no learned language: they score under
