@@ -121,13 +121,17 @@ def ic_decay(
 
     ``panel`` carries one ``fwd_<h>`` column per horizon. Every bar is unpivoted to one row per
     (factor, horizon) and all correlations come from one aggregation keyed by them and the date.
-    Columns in ``by`` split the funds into groups with an IC of their own.
+    Columns in ``by`` split the funds into groups with an IC of their own. Such groups have few funds
+    a day, so tasks could hardly combine their rows; the bars are then brought together by date and
+    group before they are unpivoted, one row each instead of one per factor and horizon.
     """
     structs = [
         F.struct(F.lit(f).alias("factor"), F.lit(h).alias("horizon"), F.col(f).alias("value"), F.col(f"fwd_{h}").alias("ret"))
         for h in horizons
         for f in factors
     ]
+    if by:
+        panel = panel.select("trade_date", *by, *factors, *[f"fwd_{h}" for h in horizons]).repartition("trade_date", *by)
     long = panel.select("trade_date", *by, F.inline(F.array(*structs)))
     daily = signal_ic(long, ["factor", "horizon", *by], min_symbols=min_symbols)
     return daily.groupBy("factor", "horizon", *by).agg(F.avg("ic").alias("mean_ic"), F.count("ic").alias("n_dates"))

@@ -79,3 +79,9 @@ def test_broadcast_only_within_the_counted_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_ic_by_group_shuffles_bars_before_they_are_unpivoted(spark):
+    panel = spark.createDataFrame([], "trade_date date, industry string, mom double, fwd_1 double, fwd_2 double")
+    found = exchanges(plan(evaluation.ic_decay(panel, [1, 2], ["mom"], by=["industry"])))
+    assert [k.split(",")[:2] for k in found if "trade_date" in k] == [["trade_date", "industry"]], found
