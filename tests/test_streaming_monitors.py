@@ -10,6 +10,7 @@ from factorlab.operators.combine import merge_factors
 from factorlab.session import fresh_dir
 from factorlab.sources.tables import BAR_FEED_SCHEMA
 from factorlab.streaming import monitors
+from factorlab.streaming.feed import feed_stream, run_available
 
 DAY = dt.date(2020, 1, 2)
 
@@ -63,3 +64,12 @@ def test_pressure_follows_the_latest_message_and_counts_each_once(spark, calenda
 def test_empty_merge_leaves_the_panel_unchanged(spark):
     panel = spark.createDataFrame([("1", DAY, 1.0, 2.0)], "symbol string, trade_date date, avol double, vvol double")
     assert merge_factors(panel, {}).collect() == panel.collect()
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    """Batches follow the size of the landed files, so their number does not grow with the files."""
+    folder, sizes = fresh_dir(spark, "backlog-test"), []
+    land(spark, folder, [message(i, dt.datetime(2020, 1, 2, 9)) for i in range(4)])
+    writer = feed_stream(spark, f"{folder}/landing").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    run_available(writer.option("checkpointLocation", f"{folder}/checkpoint"))
+    assert sizes == [4]
