@@ -9,7 +9,7 @@ three steps:
 3. ``effective_bars`` keeps, per (symbol, trade_date), the valid final or correction message with
    the latest ``(published_at, feed_seq)``.
 
-Step 3 is an aggregation (``max_by``), not a window: Spark combines map-side before the shuffle,
+Step 3 is an aggregation (``max``), not a window: Spark combines map-side before the shuffle,
 so a fund with dozens of messages a day, or a message delivered many times, costs one buffer per
 task, and the choice is independent of row order and of how many times a message was
 redelivered.
@@ -17,6 +17,8 @@ redelivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,31 +89,31 @@ def bar_candidates(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull() & F.col("kind").isin(*BAR_KINDS))
 
 
-def effective_bars(candidates: DataFrame) -> DataFrame:
+def effective_bars(candidates: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """Per (symbol, trade_date), the candidate with the latest ``(published_at, feed_seq)``.
 
-    ``max_by`` is an ordinary aggregate, so Spark combines map-side before the shuffle: however
+    ``max`` is an ordinary aggregate, so Spark combines map-side before the shuffle: however
     many copies, corrections or messages a fund-day has (the flagship fund, or a message
     redelivered many times), each task ships at most one row per key, and the shuffle is keyed
     by (symbol, trade_date) so no single fund lands in one task. The per-fund windows that follow
     shuffle the clean bars once more, on symbol; that exchange carries exactly one narrow row per
-    bar.
+    bar. Both carry only ``columns``: name those that are needed to move less.
     """
-    payload = F.struct(*[F.col(c) for c in BAR_COLUMNS if c not in ("symbol", "trade_date")])
-    latest = candidates.groupBy("symbol", "trade_date").agg(
-        F.max_by(payload, F.struct("published_at", "feed_seq")).alias("_bar")
-    )
-    return latest.select("symbol", "trade_date", "_bar.*").select(*BAR_COLUMNS)
+    # Messages equal in the first two fields are copies, so the other fields never decide.
+    order = ["published_at", "feed_seq"]
+    message = F.struct(*order, *[c for c in columns if c not in ("symbol", "trade_date", *order)])
+    latest = candidates.groupBy("symbol", "trade_date").agg(F.max(message).alias("_bar"))
+    return latest.select("symbol", "trade_date", "_bar.*").select(*columns)
 
 
-def clean_bars(feed: DataFrame, calendar: DataFrame, published_before=None, published_until=None) -> DataFrame:
+def clean_bars(feed: DataFrame, calendar: DataFrame, published_before=None, published_until=None, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """The clean bar table: one effective daily bar per (symbol, trade_date).
 
     ``published_before`` keeps messages with ``published_at < t`` and ``published_until`` those
-    with ``published_at <= t``; both filters reach the Parquet scan.
+    with ``published_at <= t``; both filters reach the Parquet scan. ``columns`` are those of the result.
     """
     if published_before is not None:
         feed = feed.where(F.col("published_at") < F.lit(published_before).cast("timestamp"))
     if published_until is not None:
         feed = feed.where(F.col("published_at") <= F.lit(published_until).cast("timestamp"))
-    return effective_bars(bar_candidates(validate_feed(feed, calendar)))
+    return effective_bars(bar_candidates(validate_feed(feed, calendar)), columns)

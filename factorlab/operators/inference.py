@@ -88,11 +88,11 @@ def orthogonal_factors(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
                 result = z @ (vectors / np.sqrt(values)) @ vectors.T
         return rows.assign(**dict(zip(names, result.T)))
 
-    complete = panel.select("symbol", "trade_date", *names, "fwd_return").dropna(subset=names)
-    turned = complete.drop("fwd_return").groupBy("trade_date").applyInPandas(turn, complete.drop("fwd_return").schema)
-    # Pandas has no NULL of its own among numbers.
-    turned = turned.withColumns({f: F.when(~F.isnan(f), F.col(f)) for f in names})
-    return turned.join(complete.select("symbol", "trade_date", "fwd_return"), ["symbol", "trade_date"])
+    complete = panel.select("symbol", "trade_date", *names, "fwd_return", F.col("fwd_return").isNotNull().alias("_known")).dropna(subset=names)
+    turned = complete.groupBy("trade_date").applyInPandas(turn, complete.schema)
+    # Pandas has no NULL of its own among numbers, so a mark tells an unknown return from NaN.
+    fwd_return = F.when(F.col("_known"), F.coalesce("fwd_return", F.lit(float("nan")))).alias("fwd_return")
+    return turned.select("symbol", "trade_date", *[F.when(~F.isnan(f), F.col(f)).alias(f) for f in names], fwd_return)
 
 
 def walk_forward_weights(features: DataFrame, names: Sequence[str], ridge: float = 0.01) -> DataFrame:

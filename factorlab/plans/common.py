@@ -9,6 +9,9 @@ from factorlab.operators.factors import factor_panel
 from factorlab.operators.reference import shares_as_of
 from factorlab.sources.tables import read_bar_feed, read_share_changes, read_trade_calendar
 
+# What the factors read of a bar.
+FACTOR_INPUTS = ("symbol", "trade_date", "high", "low", "close", "volume", "amount")
+
 
 def clean_bars_from(spark: SparkSession, tables_dir: str, **cut) -> DataFrame:
     """The clean bar table computed from ``bar_feed`` and ``trade_calendar``."""
@@ -23,4 +26,5 @@ def bars_with_shares(spark: SparkSession, tables_dir: str, bars: DataFrame | Non
 
 def panel_from(spark: SparkSession, tables_dir: str, bars: DataFrame | None = None, keep: tuple[str, ...] = (), **params) -> DataFrame:
     """The factor panel (seven factors and ``fwd_return``) of every clean bar."""
+    bars = clean_bars_from(spark, tables_dir, columns=FACTOR_INPUTS) if bars is None else bars
     return factor_panel(bars_with_shares(spark, tables_dir, bars), keep=keep, **params)

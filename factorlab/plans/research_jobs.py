@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from factorlab import FACTORS, MERGED_FACTORS
 from factorlab.operators import combine, evaluation, inference, portfolio, reference, research
 from factorlab.operators.timeseries import forward_return_expr, series_window
-from factorlab.plans.common import clean_bars_from, panel_from
-from factorlab.plans.storage import read_keyed, write_keyed
+from factorlab.plans.common import FACTOR_INPUTS, clean_bars_from, panel_from
+from factorlab.plans.storage import append_rows, guard_unique, read_keyed, write_keyed
 from factorlab.session import fresh_dir
 from factorlab.sources.tables import (
     read_industry_map,
@@ -28,7 +28,7 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def momentum_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean IC of momentum, AVol and VVol over a grid of window lengths."""
-    out = research.window_sweep(clean_bars_from(spark, tables_dir))
+    out = research.window_sweep(clean_bars_from(spark, tables_dir, columns=FACTOR_INPUTS))
     return out.select("family", F.col("window").cast("int"), "mean_ic", "n_dates")
 
 
@@ -135,7 +135,9 @@ def ic_significance(spark: SparkSession, tables_dir: str, horizons: tuple[int, .
 def orthogonal_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the factor panel with factors made uncorrelated on every date, and return it."""
     path = f"{fresh_dir(spark, 'orthogonal')}/factor_panel"
-    write_keyed(inference.orthogonal_factors(panel_from(spark, tables_dir), FACTORS), path, ["symbol", "trade_date"])
+    # The keys are checked while the panel still lies by fund, which saves a shuffle of the result.
+    panel = guard_unique(panel_from(spark, tables_dir), ["symbol", "trade_date"])
+    append_rows(inference.orthogonal_factors(panel, FACTORS), path)
     return read_keyed(spark, path, ["symbol", "trade_date", *FACTORS, "fwd_return"])
 
 

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from compare import data_dir
-from factorlab.operators import combine, evaluation
+from factorlab.operators import combine, evaluation, inference
 from factorlab.plans import common, ingest
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -85,3 +85,8 @@ def test_ic_by_group_shuffles_bars_before_they_are_unpivoted(spark):
     panel = spark.createDataFrame([], "trade_date date, industry string, mom double, fwd_1 double, fwd_2 double")
     found = exchanges(plan(evaluation.ic_decay(panel, [1, 2], ["mom"], by=["industry"])))
     assert [k.split(",")[:2] for k in found if "trade_date" in k] == [["trade_date", "industry"]], found
+
+
+def test_orthogonal_factors_compute_the_panel_once(spark):
+    panel = spark.createDataFrame([], "symbol string, trade_date date, a double, b double, fwd_return double")
+    assert "Join" not in plan(inference.orthogonal_factors(panel, ["a", "b"]))
