@@ -48,7 +48,7 @@ def bars_outside_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_price_runs(spark: SparkSession, tables_dir: str, min_bars: int = 3) -> DataFrame:
     """Runs of at least ``min_bars`` consecutive bars with an unchanged close."""
-    return quality.stale_runs(clean_bars_from(spark, tables_dir), min_bars)
+    return quality.stale_runs(clean_bars_from(spark, tables_dir, columns=("symbol", "trade_date", "close", "volume")), min_bars)
 
 
 def fund_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

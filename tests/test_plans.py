@@ -11,7 +11,7 @@ import pytest
 
 from compare import data_dir
 from factorlab.operators import combine, evaluation, inference
-from factorlab.plans import common, ingest
+from factorlab.plans import common, ingest, quality_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -90,3 +90,9 @@ def test_ic_by_group_shuffles_bars_before_they_are_unpivoted(spark):
 def test_orthogonal_factors_compute_the_panel_once(spark):
     panel = spark.createDataFrame([], "symbol string, trade_date date, a double, b double, fwd_return double")
     assert "Join" not in plan(inference.orthogonal_factors(panel, ["a", "b"]))
+
+
+def test_stale_runs_move_only_what_they_read(spark, tables):
+    text = plan(quality_jobs.stale_price_runs(spark, tables))
+    moved = next(line for line in text.splitlines() if "partial_max(struct" in line)
+    assert "close" in moved and "amount" not in moved and "high" not in moved
