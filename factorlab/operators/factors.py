@@ -20,6 +20,7 @@ from factorlab.operators.timeseries import (
     ewma_many,
     forward_return_expr,
     momentum_expr,
+    rolling_many,
     rolling_mean_expr,
     rolling_std_expr,
     rolling_sum_expr,
@@ -74,7 +75,7 @@ def daily_turnover_rate_expr() -> F.Column:
     return F.try_divide(F.col("volume"), F.col("shares_outstanding"))
 
 
-def turnover(bars: DataFrame, window: int = 20) -> DataFrame:
+def turnover(bars: DataFrame, window: int = 20, by=("symbol",)) -> DataFrame:
     """Turnover: mean daily turnover rate over the last ``window`` bars, all of them valued.
 
     Needs a ``shares_outstanding`` column (see ``reference.shares_as_of``).
@@ -82,7 +83,7 @@ def turnover(bars: DataFrame, window: int = 20) -> DataFrame:
     if "shares_outstanding" not in bars.columns:
         raise ValueError("turnover needs a shares_outstanding column; attach it with shares_as_of")
     staged = bars.withColumn("_rate", daily_turnover_rate_expr())
-    return staged.withColumn("turnover", rolling_mean_expr("_rate", window)).drop("_rate")
+    return staged.withColumn("turnover", rolling_mean_expr("_rate", window, by=by)).drop("_rate")
 
 
 def factor_panel(
@@ -100,38 +101,38 @@ def factor_panel(
     turnover_window: int = 20,
     horizon: int = 1,
     keep: tuple[str, ...] = (),
+    by: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
     """All seven factors and ``fwd_return`` for every bar.
 
     Output columns: ``symbol, trade_date``, the seven factors, ``fwd_return`` and any ``keep``
     columns. Turnover averages the column ``turnover_rate`` if the bars have one, else volume over
-    ``shares_outstanding``; with neither it is NULL and the other factors are unaffected. Independent windows are built in one projection so Spark
-    evaluates them in one window operator per frame, over one sort.
+    ``shares_outstanding``; with neither it is NULL and the other factors are unaffected. ``by`` names
+    the columns that tell one series of bars from another. Independent windows are built in one
+    projection so Spark evaluates them in one window operator per frame, over one sort.
     """
-    w = series_window()
+    w = series_window(by)
     has_rate = "turnover_rate" in bars.columns
     has_shares = has_rate or "shares_outstanding" in bars.columns
     first = {
-        "_m": momentum_expr(mom_window),
-        "mom_term": momentum_expr(term_long) - momentum_expr(term_short),
-        "avol": rolling_std_expr("amount", vol_window),
-        "vvol": rolling_std_expr("volume", vol_window),
+        "_m": momentum_expr(mom_window, by=by),
+        "mom_term": momentum_expr(term_long, by=by) - momentum_expr(term_short, by=by),
         "_ratio": bull_bear_ratio(),
         "_p": net_pressure(),
-        "fwd_return": forward_return_expr(horizon),
+        "fwd_return": forward_return_expr(horizon, by=by),
     }
     if has_shares:
         first["_rate"] = F.col("turnover_rate") if has_rate else daily_turnover_rate_expr()
-    staged = bars.withColumns(first)
-    second = {
-        "_c": F.col("_m") - F.lag("_m", mom_lag).over(w),
-        "ls_amount": rolling_sum_expr("_ratio", ls_window, ls_min_valid),
-        "turnover": rolling_mean_expr("_rate", turnover_window) if has_shares else F.lit(None).cast("double"),
-    }
-    staged = staged.withColumns(second)
+    staged = bars.withColumns(first).withColumn("_c", F.col("_m") - F.lag("_m", mom_lag).over(w))
+    sums = [("_ratio", ls_window, ls_min_valid, "ls_amount")]
+    if has_shares:
+        sums.append(("_rate", turnover_window, turnover_window, "_rates"))
+    staged = rolling_many(staged, [("amount", vol_window, "avol"), ("volume", vol_window, "vvol")], sums, by=by)
+    staged = staged.withColumn("turnover", F.col("_rates") / turnover_window if has_shares else F.lit(None).cast("double"))
     staged = ewma_many(
         staged,
         [("_c", mom_span, "mom_diff"), ("_p", change_long_span, "_pl"), ("_p", change_short_span, "_ps")],
+        by=by,
     )
     staged = staged.withColumn("ls_change", F.col("_pl") - F.col("_ps"))
     return staged.select("symbol", "trade_date", *FACTORS, "fwd_return", *keep)

@@ -22,7 +22,7 @@ from factorlab.functions.exprs import average_rank, safe_corr
 from factorlab.functions.joins import bounded_broadcast
 from factorlab.operators import combine, evaluation, portfolio
 from factorlab.operators.quality import open_day_numbers
-from factorlab.operators.timeseries import forward_return_expr, momentum_expr, rolling_std_expr, series_window
+from factorlab.operators.timeseries import forward_return_expr, momentum_expr, rolling_many, series_window
 from factorlab.session import ensure_checkpoint_dir
 
 # --- iterative merging ----------------------------------------------------------------------
@@ -76,20 +76,22 @@ VOLATILITY_WINDOWS = (5, 10, 15, 20, 30, 40, 60)
 def window_sweep(bars: DataFrame, momentum_windows=MOMENTUM_WINDOWS, volatility_windows=VOLATILITY_WINDOWS, min_symbols: int = 5) -> DataFrame:
     """Mean daily Pearson IC of momentum, AVol and VVol for every window length.
 
-    All signals are built in one pass of per-fund windows, unpivoted to one row per (fund, date,
+    All signals are built in one pass of per-fund windows (long ones from shorter ones), unpivoted to one row per (fund, date,
     signal) and correlated with the next-bar return in one aggregation keyed by (family, window,
     date): the sweep costs one shuffle of bars and one of partial sums, whatever the grid size.
     """
     signals = {}
     for w in momentum_windows:
-        signals[f"momentum_{w}"] = ("momentum", w, momentum_expr(w))
+        signals[f"momentum_{w}"] = ("momentum", w)
     for w in volatility_windows:
-        signals[f"avol_{w}"] = ("avol", w, rolling_std_expr("amount", w))
-        signals[f"vvol_{w}"] = ("vvol", w, rolling_std_expr("volume", w))
-    wide = bars.withColumns({k: v[2] for k, v in signals.items()}).withColumn("ret", forward_return_expr(1))
+        signals[f"avol_{w}"] = ("avol", w)
+        signals[f"vvol_{w}"] = ("vvol", w)
+    wide = bars.withColumns({**{f"momentum_{w}": momentum_expr(w) for w in momentum_windows}, "ret": forward_return_expr(1)})
+    if volatility_windows:
+        wide = rolling_many(wide, [(col, w, f"{out}_{w}") for w in volatility_windows for col, out in (("amount", "avol"), ("volume", "vvol"))])
     structs = [
         F.struct(F.lit(fam).alias("family"), F.lit(w).alias("window"), F.col(k).alias("value"))
-        for k, (fam, w, _) in signals.items()
+        for k, (fam, w) in signals.items()
     ]
     long = wide.select("trade_date", "ret", F.inline(F.array(*structs)))
     daily = evaluation.signal_ic(long, ["family", "window"], min_symbols=min_symbols)

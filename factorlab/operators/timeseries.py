@@ -90,6 +90,57 @@ def rolling_mean_expr(col: str, n: int, by=BY, order=ORDER) -> Column:
     return F.when(full, F.avg(col).over(w))
 
 
+def rolling_many(
+    df: DataFrame,
+    deviations: Sequence[tuple[str, int, str]] = (),
+    sums: Sequence[tuple[str, int, int, str]] = (),
+    by=BY,
+    order=ORDER,
+) -> DataFrame:
+    """Several trailing deviations ``(column, window, out)`` and sums ``(column, window, min_valid, out)``.
+
+    The values are those of ``rolling_std_expr`` and ``rolling_sum_expr``, which add up a whole frame
+    on each row. Here a window is put together from its newer and its older half, and these from
+    theirs, so a row costs a few lags however long the window is. Deviations combine mean and squared
+    distance of the halves, which keeps a constant window at exactly 0.
+    """
+    w = series_window(by, order)
+    halves: dict[tuple[str, str], set[int]] = {}
+    for kind, col, n in [("std", c, n) for c, n, _ in deviations] + [("sum", c, n) for c, n, *_ in sums]:
+        lengths = halves.setdefault((kind, col), set())
+        todo = [n]
+        while todo:
+            if (k := todo.pop()) > 1 and k not in lengths:
+                lengths.add(k)
+                todo += [k // 2, k - k // 2]
+    name = {key: f"_r{i}" for i, key in enumerate(halves)}
+    start = {}
+    for (kind, col), p in name.items():
+        x = F.col(col).cast("double")
+        # Mean and squared distance of one row, or total and count of its valid values.
+        pair = (x, F.when(x.isNotNull(), 0.0)) if kind == "std" else (F.coalesce(x, F.lit(0.0)), x.isNotNull().cast("int"))
+        start |= {f"{p}a1": pair[0], f"{p}b1": pair[1]}
+    staged = df.withColumns(start)
+    for depth in range(1, max((n - 1).bit_length() for lengths in halves.values() for n in lengths) + 1):
+        older, joined = {}, {}
+        for key, lengths in halves.items():
+            p = name[key]
+            for n in (n for n in sorted(lengths) if (n - 1).bit_length() == depth):
+                old, new = n // 2, n - n // 2
+                older |= {f"{p}{part}{n}_old": F.lag(f"{p}{part}{old}", new).over(w) for part in "ab"}
+                a, b, a_old, b_old = (F.col(c) for c in (f"{p}a{new}", f"{p}b{new}", f"{p}a{n}_old", f"{p}b{n}_old"))
+                if key[0] == "std":
+                    apart = a_old - a
+                    joined |= {f"{p}a{n}": a + apart * (old / n), f"{p}b{n}": b + b_old + apart * apart * (old * new / n)}
+                else:
+                    joined |= {f"{p}a{n}": a + a_old, f"{p}b{n}": b + b_old}
+        staged = staged.withColumns(older).withColumns(joined).drop(*older)
+    outs = {out: F.sqrt(F.col(f"{name['std', c]}b{n}") / (n - 1)) for c, n, out in deviations}
+    outs |= {out: F.when(F.col(f"{name['sum', c]}b{n}") >= v, F.col(f"{name['sum', c]}a{n}")) for c, n, v, out in sums}
+    temp = [*start, *[f"{name[key]}{part}{n}" for key, lengths in halves.items() for n in lengths for part in "ab"]]
+    return staged.withColumns(outs).drop(*temp)
+
+
 def forward_return_expr(horizon: int = 1, price: str = "close", by=BY, order=ORDER) -> Column:
     """``price[t+h] / price[t] - 1`` with ``t+h`` the fund's h-th next bar; NULL for its last h bars."""
     return F.try_divide(F.lead(price, horizon).over(series_window(by, order)), F.col(price)) - F.lit(1.0)

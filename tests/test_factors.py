@@ -162,3 +162,16 @@ def test_future_bars_do_not_change_the_past(six):
     for x, y in zip(cut, full):
         for c in ("mom_diff", "mom_term", "avol", "vvol", "turnover", "ls_amount", "ls_change"):
             assert (x[c] is None and y[c] is None) or math.isclose(x[c], y[c], rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_windows_built_from_halves_equal_whole_frames(spark):
+    values = [None if i % 17 == 5 else 0.1 if 30 < i < 60 else math.sin(i) * 1e6 for i in range(90)]
+    rows = spark.createDataFrame([("1", dt.date(2020, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)], "symbol string, trade_date date, x double")
+    lengths = (2, 5, 7, 10, 16)
+    got = ts.rolling_many(rows, [("x", n, f"d{n}") for n in lengths], [("x", n, n // 2, f"s{n}") for n in lengths])
+    frames = {f"_d{n}": ts.rolling_std_expr("x", n) for n in lengths} | {f"_s{n}": ts.rolling_sum_expr("x", n, n // 2) for n in lengths}
+    for row in got.withColumns(frames).collect():
+        for name in (f"{kind}{n}" for kind in "ds" for n in lengths):
+            assert row[name] == (None if row[f"_{name}"] is None else pytest.approx(row[f"_{name}"], rel=1e-9, abs=1e-6)), (row.trade_date, name)
+        if row.trade_date == dt.date(2020, 2, 24):
+            assert row.d2 == row.d5 == 0.0

@@ -10,8 +10,10 @@ import re
 import pytest
 
 from compare import data_dir
-from factorlab.operators import combine, evaluation, inference
-from factorlab.plans import common, ingest, quality_jobs
+from factorlab.operators import combine, evaluation, factors, inference, point_in_time, portfolio, reference, research
+from factorlab.plans import common, ingest, panel_upkeep, quality_jobs
+from factorlab.session import fresh_dir
+from factorlab.streaming.panel import changed_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -96,3 +98,11 @@ def test_stale_runs_move_only_what_they_read(spark, tables):
     text = plan(quality_jobs.stale_price_runs(spark, tables))
     moved = next(line for line in text.splitlines() if "partial_max(struct" in line)
     assert "close" in moved and "amount" not in moved and "high" not in moved
+
+
+BARS = "symbol string, trade_date date, high double, low double, close double, volume double, amount double"
+SHARES = "symbol string, effective_date date, shares_outstanding double, announced_at timestamp"
+
+
+def test_long_windows_do_not_add_up_whole_frames(spark):
+    assert "RowFrame, -59," not in plan(research.window_sweep(spark.createDataFrame([], BARS)))
