@@ -97,26 +97,36 @@ def quantile_returns(panel: DataFrame, factors: Sequence[str] = MERGED_FACTORS,
     )
 
 
-def leg_turnover(legs: DataFrame) -> DataFrame:
-    """Share of each factor's leg members that changed since its previous rebalance date.
+def rebalances(legs: DataFrame) -> DataFrame:
+    """Per (factor, date): ``ls_return`` and ``turnover``, which is NULL on a factor's first date.
 
-    ``(|L_t - L_p| + |S_t - S_p|) / (|L_t| + |S_t|)``. No pairs of members are formed: a window
-    over (factor, symbol) gives each member its own previous membership, which counts as kept
-    when it was on the factor's previous rebalance date and in the same leg.
+    The legs are read once. No pairs of members are formed: a window over (factor, symbol) gives
+    each member its own previous membership. Members are counted by the date of that membership,
+    and the latest such date counts as kept when it is the factor's previous rebalance date.
     """
-    dates = legs.select("factor", "trade_date").distinct()
-    prev = dates.withColumn(
-        "_p", F.lag("trade_date").over(Window.partitionBy("factor").orderBy("trade_date"))
-    )
     w = Window.partitionBy("factor", "symbol").orderBy("trade_date")
-    members = legs.withColumns({"_sp": F.lag("trade_date").over(w), "_sl": F.lag("leg").over(w)})
-    joined = members.join(prev, ["factor", "trade_date"])
-    kept = (F.col("_sp") == F.col("_p")) & (F.col("_sl") == F.col("leg"))
-    return (
-        joined.where(F.col("_p").isNotNull())
-        .groupBy("factor", "trade_date")
-        .agg((F.sum(F.when(kept, 0).otherwise(1)) / F.count(F.lit(1))).alias("turnover"))
+    members = legs.withColumns({"_since": F.lag("trade_date").over(w), "_was": F.lag("leg").over(w)})
+    ret = {side: F.when(F.col("leg") == side, F.col("fwd_return")) for side in (1, -1)}
+    counted = members.groupBy("factor", "trade_date", "_since").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_was") == F.col("leg"), 1)).alias("_same"),
+        F.sum(ret[1]).alias("_long"), F.count(ret[1]).alias("_n_long"), F.sum(ret[-1]).alias("_short"), F.count(ret[-1]).alias("_n_short"),
     )
+    days = counted.groupBy("factor", "trade_date").agg(
+        (F.try_divide(F.sum("_long"), F.sum("_n_long")) - F.try_divide(F.sum("_short"), F.sum("_n_short"))).alias("ls_return"),
+        F.sum("_n").alias("_n"), F.max(F.struct("_since", "_same")).alias("_last"),
+    )
+    before = F.lag("trade_date").over(Window.partitionBy("factor").orderBy("trade_date"))
+    kept = F.when(F.col("_last._since") == F.col("_before"), F.col("_last._same")).otherwise(0)
+    turnover = F.when(F.col("_before").isNotNull(), (F.col("_n") - kept) / F.col("_n"))
+    return days.withColumn("_before", before).select("factor", "trade_date", "ls_return", turnover.alias("turnover"))
+
+
+def leg_turnover(legs: DataFrame) -> DataFrame:
+    """Share of each factor's leg members that changed since its previous rebalance date.
+
+    ``(|L_t - L_p| + |S_t - S_p|) / (|L_t| + |S_t|)``.
+    """
+    return rebalances(legs).where(F.col("turnover").isNotNull()).select("factor", "trade_date", "turnover")
 
 
 def cost_adjusted_sharpe(legs: DataFrame, cost: float = 0.001, periods_per_year: float = PERIODS_PER_YEAR) -> DataFrame:
@@ -125,10 +135,7 @@ def cost_adjusted_sharpe(legs: DataFrame, cost: float = 0.001, periods_per_year:
     On a factor's first date the whole portfolio is bought, a turnover of 1. A date without a
     return is left out with its cost, but the next date's turnover is still measured against it.
     """
-    turnover = F.coalesce("turnover", F.lit(1.0))
-    net = long_short_returns(legs).join(leg_turnover(legs), ["factor", "trade_date"], "left").withColumn(
-        "net_return", F.col("ls_return") - F.lit(cost) * turnover
-    )
+    net = rebalances(legs).withColumn("net_return", F.col("ls_return") - F.lit(cost) * F.coalesce("turnover", F.lit(1.0)))
     return net.groupBy("factor").agg(
         sharpe_expr("ls_return", periods_per_year).alias("gross_sharpe"),
         sharpe_expr("net_return", periods_per_year).alias("net_sharpe"),

@@ -106,3 +106,8 @@ SHARES = "symbol string, effective_date date, shares_outstanding double, announc
 
 def test_long_windows_do_not_add_up_whole_frames(spark):
     assert "RowFrame, -59," not in plan(research.window_sweep(spark.createDataFrame([], BARS)))
+
+
+def test_costs_read_the_legs_once(spark):
+    legs = spark.createDataFrame([], "factor string, trade_date date, symbol string, leg int, fwd_return double")
+    assert "Join" not in plan(portfolio.cost_adjusted_sharpe(legs))
