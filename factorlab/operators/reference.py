@@ -18,38 +18,39 @@ from factorlab.functions.exprs import strip_spaces
 from factorlab.functions.joins import bounded_broadcast
 
 
-def resolve_share_changes(share_changes: DataFrame) -> DataFrame:
-    """One row per (symbol, effective_date): the value from the latest announcement of it.
+def resolve_share_changes(share_changes: DataFrame, by: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """One row per ``by`` columns and effective_date: the value from the latest announcement of it.
 
     The value may be NULL when that announcement carries no figure.
     """
-    latest = share_changes.groupBy("symbol", "effective_date").agg(
+    latest = share_changes.groupBy(*by, "effective_date").agg(
         F.max_by(
             F.struct("shares_outstanding"), F.struct("announced_at", "shares_outstanding")
         ).alias("_v")
     )
-    return latest.select("symbol", "effective_date", F.col("_v.shares_outstanding").alias("shares_outstanding"))
+    return latest.select(*by, "effective_date", F.col("_v.shares_outstanding").alias("shares_outstanding"))
 
 
-def shares_as_of(bars: DataFrame, share_changes: DataFrame) -> DataFrame:
+def shares_as_of(bars: DataFrame, share_changes: DataFrame, by: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Append ``shares_outstanding`` in force on each bar's date.
 
     Among the fund's resolved figures with ``effective_date <= trade_date`` the latest applies;
     NULL when none does. Announcement time does not limit which figure is used. Output rows are
-    partitioned by symbol and sorted by date, which the per-fund windows that follow reuse.
+    partitioned by symbol and sorted by date, which the per-fund windows that follow reuse. ``by``
+    names the columns of both tables that tell one series of bars from another.
     """
-    resolved = resolve_share_changes(share_changes)
+    resolved = resolve_share_changes(share_changes, by)
     cols = [c for c in bars.columns if c != "shares_outstanding"]
     tagged_bars = bars.select(*cols, F.lit(1).alias("_tag"), F.lit(None).cast("struct<v:double>").alias("_sh"))
     tagged_shares = resolved.select(
-        "symbol",
+        *by,
         F.col("effective_date").alias("trade_date"),
         F.lit(0).alias("_tag"),
         F.struct(F.col("shares_outstanding").alias("v")).alias("_sh"),
     )
     both = tagged_bars.unionByName(tagged_shares, allowMissingColumns=True)
     w = (
-        Window.partitionBy("symbol")
+        Window.partitionBy(*by)
         .orderBy("trade_date", "_tag")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -66,26 +67,16 @@ def attach_industry(bars: DataFrame, industry_map: DataFrame) -> DataFrame:
     """Append ``industry``: the label in force for the bar's fund on the bar's date.
 
     A label applies when ``valid_from <= trade_date < valid_to`` (NULL ``valid_to`` is open);
-    of several, the latest ``valid_from`` wins; none gives NULL. No bar is added or dropped: the
-    pick is a window over (symbol, trade_date), which reuses the bars' partitioning on symbol.
+    of several, the latest ``valid_from`` wins; none gives NULL. No bar is added or dropped: a fund's
+    few labels come as one list, latest first, and each bar takes the first that covers it, so the
+    bars are not sorted again.
     """
-    labels = bounded_broadcast(
-        industry_map.select(
-            F.col("symbol").alias("_sym"),
-            normalize_industry().alias("_ind"),
-            F.col("valid_from").alias("_from"),
-            F.col("valid_to").alias("_to"),
-        )
-    )
-    cond = (
-        (bars["symbol"] == labels["_sym"])
-        & (labels["_from"] <= bars["trade_date"])
-        & (labels["_to"].isNull() | (bars["trade_date"] < labels["_to"]))
-    )
-    joined = bars.join(labels, cond, "left")
-    w = Window.partitionBy("symbol", "trade_date").orderBy(F.col("_from").desc_nulls_last(), F.col("_ind"))
-    picked = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return picked.withColumnRenamed("_ind", "industry").drop("_sym", "_from", "_to", "_rn")
+    label = F.struct((-F.unix_date("valid_from")).alias("latest"), normalize_industry().alias("industry"), "valid_from", "valid_to")
+    labels = bounded_broadcast(industry_map.groupBy(F.col("symbol").alias("_sym")).agg(F.array_sort(F.collect_list(label)).alias("_labels")))
+    day = F.col("trade_date")
+    covering = F.filter("_labels", lambda x: (x["valid_from"] <= day) & (x["valid_to"].isNull() | (day < x["valid_to"])))
+    joined = bars.join(labels, bars["symbol"] == labels["_sym"], "left")
+    return joined.withColumn("industry", F.get(covering, F.lit(0))["industry"]).drop("_sym", "_labels")
 
 
 def membership_condition(list_name: str, day: F.Column) -> F.Column:

@@ -111,3 +111,9 @@ def test_long_windows_do_not_add_up_whole_frames(spark):
 def test_costs_read_the_legs_once(spark):
     legs = spark.createDataFrame([], "factor string, trade_date date, symbol string, leg int, fwd_return double")
     assert "Join" not in plan(portfolio.cost_adjusted_sharpe(legs))
+
+
+def test_industry_labels_do_not_sort_the_bars(spark):
+    labels = spark.createDataFrame([], "symbol string, industry string, valid_from date, valid_to date")
+    text = plan(reference.attach_industry(spark.createDataFrame([], BARS), labels))
+    assert "Window" not in text and "Sort " not in text
