@@ -117,3 +117,9 @@ def test_industry_labels_do_not_sort_the_bars(spark):
     labels = spark.createDataFrame([], "symbol string, industry string, valid_from date, valid_to date")
     text = plan(reference.attach_industry(spark.createDataFrame([], BARS), labels))
     assert "Window" not in text and "Sort " not in text
+
+
+def test_changed_rows_move_the_bars_once(spark):
+    bars, shares = spark.createDataFrame([], BARS), spark.createDataFrame([], SHARES)
+    found = exchanges(plan(changed_rows(bars, spark.createDataFrame([], "symbol string, trade_date date"), shares)))
+    assert len([k for k in found if k.startswith("symbol,") and "date" not in k]) == 2, found
