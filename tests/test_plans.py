@@ -123,3 +123,9 @@ def test_changed_rows_move_the_bars_once(spark):
     bars, shares = spark.createDataFrame([], BARS), spark.createDataFrame([], SHARES)
     found = exchanges(plan(changed_rows(bars, spark.createDataFrame([], "symbol string, trade_date date"), shares)))
     assert len([k for k in found if k.startswith("symbol,") and "date" not in k]) == 2, found
+
+
+def test_panel_rows_without_later_ones_are_read_as_they_are(spark):
+    path, row = fresh_dir(spark, "read-test"), spark.createDataFrame([("1",)], "symbol string").selectExpr("symbol", "DATE'2020-01-02' AS trade_date", *[f"1D AS {c}" for c in panel_upkeep.PANEL_COLUMNS[2:]])
+    panel_upkeep.add_to_panel(row, path)
+    assert "LeftAnti" in plan(panel_upkeep.read_panel(spark, path))
