@@ -129,3 +129,11 @@ def test_panel_rows_without_later_ones_are_read_as_they_are(spark):
     path, row = fresh_dir(spark, "read-test"), spark.createDataFrame([("1",)], "symbol string").selectExpr("symbol", "DATE'2020-01-02' AS trade_date", *[f"1D AS {c}" for c in panel_upkeep.PANEL_COLUMNS[2:]])
     panel_upkeep.add_to_panel(row, path)
     assert "LeftAnti" in plan(panel_upkeep.read_panel(spark, path))
+
+
+def test_series_of_a_fund_stay_where_its_bars_are(spark):
+    versions = spark.createDataFrame([], BARS + ", known_on date, until date")
+    starts = spark.createDataFrame([], "symbol string, start date, end date, since date")
+    series = point_in_time.series_bars(versions, starts)
+    found = exchanges(plan(factors.factor_panel(series, by=point_in_time.SERIES)))
+    assert all(k.startswith("symbol,") and "start" not in k for k in found), found
