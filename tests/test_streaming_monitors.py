@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
@@ -51,6 +53,26 @@ def test_late_message_withdraws_an_alert(spark, calendar):
     assert run() == [(2, 10.0, 11.95)]
 
 
+def test_monitors_store_each_batch_once_and_hold_no_state_in_memory(spark, calendar):
+    """A batch that is run again after a lost commit stores nothing twice, and no state store grows with the feed."""
+    at = lambda h: dt.datetime(2020, 1, 3, h)
+    folder = fresh_dir(spark, "once-test").removeprefix("file:")
+    land(spark, folder, [message(1, at(1)), message(2, at(2), 12.0, "correction")])
+    runs = {
+        "rate": lambda: monitors.stream_feed_rate_by_hour(spark, f"{folder}/landing", f"{folder}/rate", f"{folder}/rate-progress"),
+        "alerts": lambda: monitors.stream_correction_alerts(spark, f"{folder}/landing", calendar, f"{folder}/alerts", f"{folder}/alerts-progress"),
+        "pressure": lambda: monitors.stream_intraday_pressure(spark, f"{folder}/landing", calendar, f"{folder}/pressure", f"{folder}/pressure-progress"),
+    }
+    for name, run in runs.items():
+        first = run().collect()
+        for commit in glob.glob(f"{folder}/{name}-progress/commits/*") + glob.glob(f"{folder}/{name}-progress/commits/.*.crc"):
+            os.remove(commit)
+        assert first and run().collect() == first
+        assert not os.path.exists(f"{folder}/{name}-progress/state")
+    stored = {name: spark.read.parquet(f"{folder}/{name}").count() for name in ("rate", "alerts/closes", "pressure")}
+    assert stored == {"rate": 2, "alerts/closes": 2, "pressure": 1}
+
+
 def test_pressure_follows_the_latest_message_and_counts_each_once(spark, calendar):
     at = lambda h: dt.datetime(2020, 1, 2, h)
     folder = fresh_dir(spark, "pressure-test")
