@@ -25,6 +25,15 @@ def test_files_per_year_do_not_grow_with_the_tasks(spark, tmp_path):
     assert len(glob.glob(f"{path}/year=*/*.parquet")) == 6
 
 
+def test_rows_in_order_of_time_are_written_where_they_are(spark, tmp_path):
+    """Four tasks with half a year each write four files: rows of a year need not be brought together."""
+    path = str(tmp_path / "bars")
+    rows = spark.range(0, 24, 1, 4).select(F.col("id").cast("string").alias("symbol"), F.add_months(F.lit("2010-01-04").cast("date"), F.col("id").cast("int")).alias("trade_date"))
+    storage.append_rows(rows, path, in_order=True)
+    assert [len(glob.glob(f"{path}/year={y}/*.parquet")) for y in (2010, 2011)] == [2, 2]
+    assert spark.read.parquet(path).count() == 24
+
+
 def test_batch_that_dies_midway_takes_nothing_from_readers(spark, tmp_path):
     feed, calendar = feed_and_calendar(spark)
     path, held = str(tmp_path / "bars"), str(tmp_path / "quarantine")
