mean_rank_ic: rank bars before unpivoting them

Symptom: The ranking stage sorted one row per bar and factor, twice, and spilled once a task's share of the dates outgrew its memory.
Evidence: Over 0.11 GB that stage took 62 of the query's task seconds and up to 387 MB in a task, more than any other stage; these inputs are too small to spill there.
Fix: Bars are ranked by each factor and by the return while they are still one row each, and are unpivoted only for the last aggregation, so a sort holds a seventh of the rows.
Effect: at 1 GB of input CPU 1923 -> 1245 s, shuffle 4.43 -> 4.42 GB, spill 1.41 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 1377 -> 1142 MB; at 6 GB of input CPU 10346 -> 6559 s, shuffle 26.83 -> 26.80 GB, spill 8.75 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 1679 -> 1377 MB; with hot keys, at 1 GB of input CPU 1657 -> 995 s, shuffle 3.70 -> 3.70 GB, spill 1.34 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 1377 -> 1142 MB.

@@ -73,13 +73,16 @@ def safe_stddev_ratio(numerator: Column, values: Column) -> Column:
     return F.try_divide(numerator, F.stddev_samp(values))
 
 
-def average_rank(value: str | Column, window: Window) -> Column:
+def average_rank(value: str | Column, window: Window, among: str | Column | None = None) -> Column:
     """Ascending rank where tied values share the mean of the ranks they span.
 
     ``window`` must be partitioned and ordered by ``value``. The lowest rank of a tie group is
     ``rank()``, the highest is the number of rows at or below the value, which a RANGE frame
-    counts, so both come from one sort.
+    counts, so both come from one sort. With ``among``, only rows where it is not NULL are ranked
+    and counted, so one sort serves several such choices; the other rows' ranks mean nothing.
     """
-    low = F.rank().over(window)
-    high = F.count(F.lit(1)).over(window.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (low + high) / 2.0
+    up_to = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if among is not None:
+        tied = F.count(_c(among)).over(window.rangeBetween(Window.currentRow, Window.currentRow))
+        return F.count(_c(among)).over(up_to) - (tied - 1) / 2.0
+    return (F.rank().over(window) + F.count(F.lit(1)).over(up_to)) / 2.0

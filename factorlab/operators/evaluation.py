@@ -4,8 +4,8 @@ A daily IC is a correlation across the funds of one date, so every operator here
 ``trade_date``. Pearson ICs unpivot each bar to one row per factor and group by (factor, date):
 tasks fold their rows into one small buffer per group before the shuffle, so it carries partial
 aggregates rather than one row per (fund, factor). Rank ICs need an order within each (factor, date); the panel is shuffled once by
-date and unpivoted inside each partition, and the ranking windows and the final aggregation reuse
-that partitioning. A date's cross-section is bounded by the number of listed funds.
+date, and ranking, unpivoting and the final aggregation reuse that partitioning. A date's
+cross-section is bounded by the number of listed funds.
 """
 
 from __future__ import annotations
@@ -54,21 +54,27 @@ def unpivot_by_date(panel: DataFrame, factors: Sequence[str], carry: Sequence[st
     """Rows ``(carry..., factor, value)`` with the panel shuffled once by ``trade_date``.
 
     Shuffling the wide rows before exploding moves each fund-date once instead of once per
-    factor; windows and aggregations keyed by (factor, trade_date) reuse the partitioning.
+    factor; windows and aggregations keyed by (factor, trade_date) reuse the partitioning. A panel
+    that windows over ``trade_date`` have already brought together is not shuffled again.
     """
     structs = [F.struct(F.lit(f).alias("factor"), F.col(f).alias(value)) for f in factors]
     return panel.select(*carry, *factors).repartition("trade_date").select(*carry, F.inline(F.array(*structs)))
 
 
 def daily_rank_ic(panel: DataFrame, factors: Sequence[str] = FACTORS, ret: str = "fwd_return", min_symbols: int = MIN_SYMBOLS) -> DataFrame:
-    """Per factor and date, Spearman IC: Pearson correlation of average ranks of the complete pairs."""
-    long = unpivot_by_date(panel, factors, ["symbol", "trade_date", ret])
-    complete = long.where(F.col("value").isNotNull() & F.col(ret).isNotNull())
-    w = Window.partitionBy("factor", "trade_date")
-    ranked = complete.withColumns(
-        {"_rv": average_rank("value", w.orderBy("value")), "_rr": average_rank(ret, w.orderBy(ret))}
-    )
-    out = ranked.groupBy("factor", "trade_date").agg(
+    """Per factor and date, Spearman IC: Pearson correlation of average ranks of the complete pairs.
+
+    Bars are ranked by each factor and by the return before they are unpivoted, so that a sort holds
+    one row per bar instead of one per bar and factor.
+    """
+    day = Window.partitionBy("trade_date")
+    ranked = panel.select("trade_date", ret, *factors).where(F.col(ret).isNotNull())
+    for f in factors:
+        # Bars without a value come last, where they shift no rank.
+        ranked = ranked.withColumn(f, F.when(F.col(f).isNotNull(), average_rank(f, day.orderBy(F.asc_nulls_last(f)))))
+    pairs = {f: F.struct(F.col(f).alias("_rv"), average_rank(ret, day.orderBy(ret), among=f).alias("_rr")) for f in factors}
+    long = unpivot_by_date(ranked.withColumns(pairs), factors, ["trade_date"]).select("factor", "trade_date", "value.*")
+    out = long.where(F.col("_rv").isNotNull()).groupBy("factor", "trade_date").agg(
         safe_corr("_rv", "_rr").alias("ic"), F.count(F.lit(1)).alias("n_symbols")
     )
     return out.where(F.col("n_symbols") >= min_symbols).select("factor", "trade_date", "ic", "n_symbols")

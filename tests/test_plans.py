@@ -89,6 +89,13 @@ def test_ic_by_group_shuffles_bars_before_they_are_unpivoted(spark):
     assert [k.split(",")[:2] for k in found if "trade_date" in k] == [["trade_date", "industry"]], found
 
 
+def test_rank_ic_sorts_bars_only_before_they_are_unpivoted(spark):
+    panel = spark.createDataFrame([], "symbol string, trade_date date, a double, b double, fwd_return double")
+    text = plan(evaluation.daily_rank_ic(panel, ["a", "b"]))
+    assert "Sort [" in text and "Sort [" not in text[: text.index("Generate")], text
+    assert [k.split(",")[0] for k in exchanges(text)] == ["trade_date"], text
+
+
 def test_orthogonal_factors_compute_the_panel_once(spark):
     panel = spark.createDataFrame([], "symbol string, trade_date date, a double, b double, fwd_return double")
     assert "Join" not in plan(inference.orthogonal_factors(panel, ["a", "b"]))
