@@ -42,12 +42,13 @@ def continue_factors(state: DataFrame, day_bars: DataFrame, share_changes: DataF
     """Panel rows of one new day, and of each fund's bar before it, whose forward return is now known.
 
     ``day_bars`` are the clean bars of a date after all bars in ``state``. Rows of the day have
-    ``is_new`` and carry the averages' new sums. Of the rows before only ``fwd_return`` holds. A fund
-    without state starts with its first bar.
+    ``is_new`` and carry the bar and the averages' new sums. Of the rows before only ``fwd_return``
+    holds. A fund without state starts with its first bar.
     """
-    new = day_bars.select("symbol", *BAR, F.lit(True).alias("is_new"))
-    past = state.join(new.select("symbol"), "symbol", "left_semi").select("symbol", F.inline("tail")).withColumn("is_new", F.lit(False))
-    rows = factor_panel(shares_as_of(past.unionByName(new), share_changes), keep=("is_new", "_c", "_p"))
+    new = day_bars.select("symbol", F.col("trade_date").alias("_day"), F.array(F.struct(*BAR)).alias("_bar"))
+    known = new.join(state.select("symbol", "tail"), "symbol", "left")
+    bars = known.select("symbol", "_day", F.inline(_with_bar())).withColumn("is_new", F.col("trade_date") == F.col("_day")).drop("_day")
+    rows = factor_panel(shares_as_of(bars, share_changes), keep=("is_new", "_c", "_p", *BAR[1:]))
     rows = rows.withColumn("_before", F.coalesce(F.lead("is_new").over(series_window()), F.lit(False))).where("is_new OR _before")
     rows = rows.join(state.select("symbol", *SUMS), "symbol", "left")
     sums = {}
@@ -57,14 +58,18 @@ def continue_factors(state: DataFrame, day_bars: DataFrame, share_changes: DataF
             sums[f"{name}_{part}"] = aged + F.coalesce(added, F.lit(0.0))
     average = {name: F.when(F.col(x).isNotNull(), F.try_divide(f"{name}_sum", f"{name}_weight")) for x, _, name in AVERAGES}
     rows = rows.withColumns(sums).withColumns({"mom_diff": average["diff"], "ls_change": average["long"] - average["short"]})
-    return rows.select("symbol", "trade_date", *FACTORS, "fwd_return", "is_new", *SUMS)
+    return rows.select("symbol", *BAR, *FACTORS, "fwd_return", "is_new", *SUMS)
 
 
-def next_state(state: DataFrame, day_bars: DataFrame, continued: DataFrame) -> DataFrame:
+def _with_bar() -> F.Column:
+    """The bars of ``tail`` and then that of ``_bar``, either of which may be missing."""
+    return F.when(F.col("_bar").isNull(), F.col("tail")).when(F.col("tail").isNull(), F.col("_bar")).otherwise(F.concat("tail", "_bar"))
+
+
+def next_state(state: DataFrame, continued: DataFrame) -> DataFrame:
     """The state after the day that ``continue_factors`` has just computed; other funds keep theirs."""
-    new = continued.where("is_new").select("symbol", *[F.col(c).alias(f"_{c}") for c in SUMS])
-    new = new.join(day_bars.select("symbol", F.array(F.struct(*BAR)).alias("_bar")), "symbol")
+    new = continued.where("is_new AND symbol IS NOT NULL").select("symbol", F.array(F.struct(*BAR)).alias("_bar"), *[F.col(c).alias(f"_{c}") for c in SUMS])
     both = state.join(new, "symbol", "full_outer")
-    grown = F.when(F.col("_bar").isNull(), F.col("tail")).when(F.col("tail").isNull(), F.col("_bar")).otherwise(F.concat("tail", "_bar"))
+    grown = _with_bar()
     tail = F.slice(grown, F.greatest(F.size(grown) - TAIL + 1, F.lit(1)), TAIL).alias("tail")
     return both.select("symbol", tail, *[F.coalesce(f"_{c}", c).alias(c) for c in SUMS])

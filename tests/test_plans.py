@@ -10,8 +10,9 @@ import re
 import pytest
 
 from compare import data_dir
-from factorlab.operators import combine, evaluation, factors, inference, point_in_time, portfolio, reference, research
+from factorlab.operators import combine, evaluation, factor_state, factors, inference, point_in_time, portfolio, reference, research
 from factorlab.plans import common, ingest, panel_upkeep, quality_jobs
+from factorlab.plans.storage import write_keyed
 from factorlab.session import fresh_dir
 from factorlab.streaming.panel import changed_rows
 
@@ -138,6 +139,24 @@ def test_panel_rows_without_later_ones_are_read_as_they_are(spark):
     assert "LeftAnti" in plan(panel_upkeep.read_panel(spark, path))
 
 
+def test_panel_reader_puts_together_only_years_with_added_rows(spark):
+    """A year in which no row was added is scanned for its rows alone, not for rows to combine."""
+    path = fresh_dir(spark, "years-test")
+    rows = spark.createDataFrame([("1", 2019), ("1", 2020)], "symbol string, y int").selectExpr("symbol", "make_date(y, 1, 2) AS trade_date", *[f"1D AS {c}" for c in panel_upkeep.PANEL_COLUMNS[2:]])
+    write_keyed(rows, path, panel_upkeep.KEY)
+    panel_upkeep.add_to_panel(rows.where("year(trade_date) = 2020"), path)
+    panel = panel_upkeep.read_panel(spark, path)
+    assert len(re.findall(r"PartitionFilters: \[[^]]*year#\d+ = 2020", plan(panel))) == 1, plan(panel)
+    assert panel.count() == 2
+
+
+def test_new_day_reads_its_bars_once(spark):
+    state = factor_state.factor_state(spark.createDataFrame([], BARS))
+    day_bars = spark.createDataFrame([], BARS).where("close < 12345")
+    continued = factor_state.continue_factors(state, day_bars, spark.createDataFrame([], SHARES))
+    assert plan(continued).count("< 12345") == 1
+
+
 def test_series_of_a_fund_stay_where_its_bars_are(spark):
     versions = spark.createDataFrame([], BARS + ", known_on date, until date")
     starts = spark.createDataFrame([], "symbol string, start date, end date, since date")
