@@ -28,6 +28,18 @@ def test_pearson_and_spearman(one_date):
     assert math.isclose(s[0]["ic"], 0.666886, abs_tol=1e-6) and s[0]["n_symbols"] == 5
 
 
+def test_rank_ic_ranks_only_the_complete_pairs_of_each_factor(spark):
+    """With missing and NaN values, tied and missing returns, a fund that comes twice and a row without a date."""
+    nan, later = float("nan"), DAY + dt.timedelta(days=1)
+    rows = [("A", 1.0, None, 0.02), ("B", 2.0, 5.0, 0.02), ("C", None, 5.0, 0.01), ("D", nan, 1.0, -0.01), ("E", 0.5, 2.0, 0.03), ("E", 0.5, 2.0, 0.03), ("F", 9.0, 9.0, None), (None, 3.0, 4.0, 0.02)]
+    data = [(s, day, a, b, r) for day in (DAY, None) for s, a, b, r in rows] + [("A", later, 1.0, None, 0.1)] * 5
+    panel = spark.createDataFrame(data, "symbol string, trade_date date, a double, b double, fwd_return double")
+    got = {(r["factor"], r["trade_date"]): (r["ic"], r["n_symbols"]) for r in evaluation.daily_rank_ic(panel, ["a", "b"]).collect()}
+    # Ranks of a: 3, 4, 6, 1.5, 1.5, 5 with returns 3, 3, 1, 5.5, 5.5, 3; of b: 5.5, 5.5, 1, 2.5, 2.5, 4 with 3.5, 2, 1, 5.5, 5.5, 3.5.
+    want = {"a": (-15.0 / math.sqrt(17.0 * 15.0), 6), "b": (-0.75 / 16.5, 6)}
+    assert got == {**{(f, d): (pytest.approx(ic, abs=1e-12), n) for f, (ic, n) in want.items() for d in (DAY, None)}, ("a", later): (None, 5)}
+
+
 def test_zscore(one_date):
     z = {r["symbol"]: r["z"] for r in combine.cross_sectional_zscore(one_date, ["f"]).collect()}
     assert z == pytest.approx({"A": -1.0, "B": -0.5, "C": -0.5, "D": 0.5, "E": 1.5})
